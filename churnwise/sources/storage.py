@@ -1,7 +1,7 @@
 """Where jobs write their tables, models and streaming checkpoints.
 
 Written output goes under a shared folder the cluster names: the session
-setting ``churnwise.output.dir`` if present, else ``spark.checkpoint.dir``.
+setting ``spark.churnwise.output.dir`` if present, else ``spark.checkpoint.dir``.
 Nothing is written to a machine-local temporary folder.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql import SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("churnwise.output.dir", None)
+    root = spark.conf.get("spark.churnwise.output.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             root = root.rstrip("/") + "/churnwise"
     if not root:
         raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir or churnwise.output.dir"
+            "No shared output folder: set spark.checkpoint.dir or spark.churnwise.output.dir"
         )
     return root.rstrip("/")
 

@@ -23,7 +23,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "churnwise.output.dir": str(SCRATCH / "out"),
+            "spark.churnwise.output.dir": str(SCRATCH / "out"),
             "spark.driver.memory": "4g",
         },
     )
