@@ -138,3 +138,40 @@ def distributed_ntile(
     return ranked.withColumn(out_col, tile_of_rank(F.col("_pos"), F.col("_n"), tiles)).drop(
         "_pos", "_n"
     )
+
+
+def distributed_prefix_sum(
+    df: DataFrame,
+    keys: Sequence[tuple[str, bool]],
+    value_col: str,
+    out_col: str,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    seed: int = 17,
+) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows strictly before each row.
+
+    Same range cut as :func:`distributed_rank`: per-range totals become
+    broadcast offsets, and a running sum inside each range completes them.
+    """
+    total = df.count()
+    ranges = max(1, min(MAX_RANGES, math.ceil(total / rows_per_range)))
+    bounds = range_boundaries(df, keys, ranges, seed=seed, total=total)
+    bucket = _bucket_expr(keys, bounds, 0, len(bounds)) if bounds else F.lit(0)
+    ranged = df.withColumn("_range", bucket)
+    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+    )
+    order = [F.col(k).asc() if asc else F.col(k).desc() for k, asc in keys]
+    running = Window.partitionBy("_range").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(
+            out_col,
+            F.col("_offset") + F.coalesce(F.sum(value_col).over(running), F.lit(0)),
+        )
+        .drop("_range", "_offset")
+    )
