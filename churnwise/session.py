@@ -22,6 +22,11 @@ def build_session(master: str | None = None, app_name: str = "churnwise", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Model searches run thousands of small jobs; keep the status store small.
+        "spark.ui.retainedJobs": "200",
+        "spark.ui.retainedStages": "200",
+        "spark.ui.retainedTasks": "20000",
+        "spark.sql.ui.retainedExecutions": "50",
     }
     settings.update(conf)
     for k, v in settings.items():

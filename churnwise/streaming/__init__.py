@@ -1,0 +1 @@
+"""Structured Streaming jobs: running customer activity and request scoring."""
