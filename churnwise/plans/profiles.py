@@ -106,7 +106,7 @@ def subscription_summary(
 
     A group is one distinct (customer, plan, fee, start, end). Every history row
     of the customer counts as a change of every group, times the group's rows,
-    exactly as the source's join of the two tables on customer counts them.
+    exactly as a join of the two tables on customer counts them.
     """
     today = as_of_timestamp(as_of)
     keys = ["customer_id", "plan_id", "monthly_fee", "start_date", "end_date"]
