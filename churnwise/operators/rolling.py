@@ -1,0 +1,66 @@
+"""Row-frame windows that stay exact when one key holds a huge share of rows.
+
+A window partitioned by a key sorts each key's rows in one task. When the
+largest group is small that is the right plan and is used as is. When a group
+exceeds ``block_rows`` the rows are instead given their exact position within
+the key from the range-partitioned rank, cut into blocks of ``block_rows``,
+and every block also receives the first ``reach`` rows of the next block as
+halo rows. A frame that looks at most ``reach`` rows ahead then sees exactly
+the rows it would see in the whole group; halo rows are dropped afterwards.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from churnwise.operators.ranking import distributed_rank
+
+DEFAULT_BLOCK_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows in the largest group (a partial aggregate, one row per key)."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return row[0] or 0
+
+
+def with_row_blocks(
+    df: DataFrame,
+    key: str,
+    order: Sequence[tuple[str, bool]],
+    reach: int,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> tuple[DataFrame, list[str]]:
+    """Add ``_pos``, ``_block`` and ``_halo``; return the frame and its window keys.
+
+    The window over the result must partition by the returned keys, order by
+    ``_pos`` and drop ``_halo`` rows after computing frames of at most
+    ``reach`` following rows.
+    """
+    if largest_group(df, key) <= block_rows:
+        w = Window.partitionBy(key).orderBy(
+            *[F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+        )
+        out = df.withColumns(
+            {"_pos": F.row_number().over(w) - 1, "_block": F.lit(0), "_halo": F.lit(False)}
+        )
+        return out, [key]
+    ranked = distributed_rank(df, [(key, True), *order], rank_col="_g")
+    first = ranked.groupBy(key).agg(F.min("_g").alias("_first"))
+    pos = ranked.join(first, key).withColumn("_pos", F.col("_g") - F.col("_first")).drop("_g", "_first")
+    own = pos.withColumns(
+        {"_block": F.floor(F.col("_pos") / block_rows).cast("bigint"), "_halo": F.lit(False)}
+    )
+    # A row is a halo row of every earlier block holding a row within ``reach``
+    # before it.
+    own_block = F.floor(F.col("_pos") / block_rows).cast("bigint")
+    first_block = F.greatest(F.lit(0), F.floor((F.col("_pos") - reach) / block_rows)).cast("bigint")
+    halo = (
+        pos.where((own_block >= 1) & (F.col("_pos") % block_rows < reach))
+        .withColumn("_block", F.explode(F.sequence(first_block, own_block - 1)))
+        .withColumn("_halo", F.lit(True))
+    )
+    return own.unionByName(halo), [key, "_block"]

@@ -70,7 +70,9 @@ def transaction_summary(transactions: DataFrame) -> DataFrame:
         (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("avg_transaction_value"),
         F.min("transaction_date").alias("first_transaction_date"),
         F.max("transaction_date").alias("last_transaction_date"),
-        F.count_distinct("product_id").alias("unique_products_purchased"),
+        # A set bounded by the product catalog; avoids the extra shuffle of a
+        # distinct aggregate.
+        F.size(F.collect_set("product_id")).cast("bigint").alias("unique_products_purchased"),
     )
 
 

@@ -143,3 +143,11 @@ def test_repeated_usage_row_changes_no_trend(g, spark):
     extra = g["usage"].where("usage_id = 14").selectExpr("CAST(999 AS BIGINT) AS usage_id", *[c for c in g["usage"].columns if c != "usage_id"])
     again = trends.usage_trends(g["usage"].unionByName(extra), AS_OF)
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_blocked_trends_equal_the_plain_window(g):
+    plain = trends.usage_trends(g["usage"], AS_OF)
+    blocked = trends.usage_trends(g["usage"], AS_OF, block_rows=4)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
+    snap = trends.usage_trend_snapshot(g["usage"], AS_OF, block_rows=4).collect()
+    assert [(r.customer_id, r.usage_date.isoformat()) for r in snap] == [(1, "2024-06-30")]
