@@ -29,12 +29,16 @@ def _write_bucketed(
     partition_col: str,
     buckets: int,
     sort_col: str,
+    files_per_bucket: int = 1,
 ) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    # One task per bucket, so each task writes one file per month partition.
+    # Each task holds one slice of one bucket, so it writes one file per month;
+    # a bucket dominated by one customer is split over ``files_per_bucket`` tasks.
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
+    piece = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
     (
-        df.repartition(buckets, "customer_id")
+        df.repartition(buckets * files_per_bucket, bucket, piece)
         .write.mode("overwrite")
         .partitionBy(partition_col)
         .bucketBy(buckets, "customer_id")
@@ -59,6 +63,7 @@ def write_layout(
     target_dir: str,
     database: str = "churnwise_layout",
     buckets: int = DEFAULT_BUCKETS,
+    files_per_bucket: int = 1,
 ) -> DataFrame:
     """Rewrite transactions, usage and subscriptions; return rows per partition."""
     tx = tables.transactions.withColumn(
@@ -67,11 +72,11 @@ def write_layout(
     usage = tables.product_usage.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
     _write_bucketed(
         tx, spark, database, "billing_transactions", f"{target_dir}/billing_transactions",
-        "transaction_month", buckets, "transaction_date",
+        "transaction_month", buckets, "transaction_date", files_per_bucket,
     )
     _write_bucketed(
         usage, spark, database, "product_usage", f"{target_dir}/product_usage",
-        "usage_month", buckets, "usage_date",
+        "usage_month", buckets, "usage_date", files_per_bucket,
     )
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`subscriptions`")
     (
