@@ -7,6 +7,7 @@ value, so callers never splice values into SQL text.
 
 from __future__ import annotations
 
+import decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ SELECT c.country,
        SUM(t.amount) AS revenue
 FROM (SELECT DISTINCT * FROM billing_transactions) t
 JOIN customers c ON c.customer_id = t.customer_id
-WHERE t.transaction_date >= :since AND t.amount >= :min_amount
+WHERE t.transaction_date >= CAST(:since AS TIMESTAMP_NTZ) AND t.amount >= :min_amount
 GROUP BY c.country
 """
 
@@ -42,12 +43,9 @@ def run_query(
 
 
 def run_parameterized_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    import datetime as dt
-    import decimal
-
     return run_query(
         spark,
         source_dir,
         REVENUE_BY_COUNTRY_SQL,
-        {"since": dt.datetime(2024, 1, 1), "min_amount": decimal.Decimal("0.00")},
+        {"since": "2024-01-01 00:00:00", "min_amount": decimal.Decimal("0.00")},
     )

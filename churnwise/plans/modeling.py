@@ -28,9 +28,16 @@ class ModelingData:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Training-frame rows, kept because every step reads them."""
+        """Training-frame rows, written once because every later step reads them.
+
+        A reliable checkpoint in the session's checkpoint folder cuts the long
+        feature lineage, so a lost executor costs a re-read, not a rebuild.
+        """
         f = profiles.customer_features(*profiles._inputs(self.spark, self.source_dir), as_of=self.as_of)
-        return features.training_frame(f, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = features.training_frame(f, self.as_of)
+        if self.spark.sparkContext.getCheckpointDir():
+            return rows.checkpoint(eager=True)
+        return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def split(self) -> DataFrame:

@@ -39,11 +39,3 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, kind: str, tag: str) -> str:
     """A fresh folder for one run's output, never shared with another run."""
     return output_path(spark, kind, tag, uuid.uuid4().hex)
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Folder for ``DataFrame.checkpoint``: the session's, else one under the output root."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(output_path(spark, "_checkpoints"))
-    return sc.getCheckpointDir()
