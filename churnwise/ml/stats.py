@@ -39,62 +39,69 @@ def exact_medians(
 ) -> dict[str, float | None]:
     """Interpolated medians (mean of the two middle values for an even count).
 
-    The values inside each bracket are brought back as (value, count) pairs, so
-    a value repeated by millions of rows costs one pair.
+    Two scans per attempt: one for the counts and the sketch bracket, one that
+    counts the values below each bracket and returns the values inside it as
+    (value, count) pairs, so a value repeated by millions of rows costs one pair.
     """
-    counts = non_null_counts(df, cols)
-    result: dict[str, float | None] = {c: None for c in cols if counts[c] == 0}
-    todo = [c for c in cols if counts[c] > 0]
+    result: dict[str, float | None] = {}
+    counts: dict[str, int] = {}
+    todo = list(cols)
     spread = 2.0
     while todo:
-        m_max = max(counts[c] for c in todo)
-        accuracy = max(APPROX_ACCURACY, int(16 * m_max / max_inside) + 1)
+        known = [counts[c] for c in todo if c in counts]
+        accuracy = max(APPROX_ACCURACY, int(16 * max(known, default=0) / max_inside) + 1)
         width = spread / accuracy
         lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
-        bounds = df.agg(
+        first = df.agg(
             *[
-                F.percentile_approx(F.col(c).cast("double"), [lo_q, hi_q], accuracy).alias(c)
-                for c in todo
+                agg
+                for i, c in enumerate(todo)
+                for agg in (
+                    F.count(F.col(c)).alias(f"n{i}"),
+                    F.percentile_approx(F.col(c).cast("double"), [lo_q, hi_q], accuracy).alias(f"b{i}"),
+                )
             ]
         ).first()
-        edges = {
-            c: (
-                float("-inf") if lo_q == 0.0 else bounds[c][0],
-                float("inf") if hi_q == 1.0 else bounds[c][1],
-            )
-            for c in todo
-        }
-        below = df.agg(
-            *[
-                F.count_if(F.col(c).cast("double") < F.lit(edges[c][0])).alias(c)
-                for c in todo
-            ]
-        ).first()
-        inside = (
-            df.select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c).alias("c"),
-                                F.when(
-                                    F.col(c).cast("double").between(*edges[c]),
-                                    F.col(c).cast("double"),
-                                ).alias("x"),
-                            )
-                            for c in todo
-                        ]
-                    )
-                ).alias("s")
+        bracket = {}
+        for i, c in enumerate(todo):
+            counts[c] = first[f"n{i}"]
+            if counts[c] == 0:
+                result[c] = None
+            else:
+                lo, hi = first[f"b{i}"]
+                bracket[c] = (
+                    float("-inf") if lo_q == 0.0 else lo,
+                    float("inf") if hi_q == 1.0 else hi,
+                )
+        todo = list(bracket)
+        if not todo:
+            break
+        sides = []
+        for c in todo:
+            x = F.col(c).cast("double")
+            lo, hi = bracket[c]
+            side = F.when(x < F.lit(lo), F.lit(-1)).when(x <= F.lit(hi), F.lit(0))
+            sides.append(
+                F.struct(
+                    F.lit(c).alias("c"),
+                    side.alias("side"),
+                    F.when(side == 0, x).alias("x"),
+                )
             )
-            .where(F.col("s.x").isNotNull())
-            .groupBy("s.c", "s.x")
+        rows = (
+            df.select(F.explode(F.array(*sides)).alias("s"))
+            .where(F.col("s.side").isNotNull())
+            .groupBy("s.c", "s.side", "s.x")
             .agg(F.count(F.lit(1)).alias("n"))
             .collect()
         )
+        below: dict[str, int] = {c: 0 for c in todo}
         pairs: dict[str, list[tuple[float, int]]] = {c: [] for c in todo}
-        for r in inside:
-            pairs[r.c].append((r.x, r.n))
+        for r in rows:
+            if r.side == -1:
+                below[r.c] += r.n
+            else:
+                pairs[r.c].append((r.x, r.n))
         retry = []
         for c in todo:
             m, b = counts[c], below[c]
@@ -107,7 +114,7 @@ def exact_medians(
                 retry.append(c)
         todo = retry
         spread *= 4
-    return result
+    return {c: result.get(c) for c in cols}
 
 
 def _kth(pairs: list[tuple[float, int]], k: int) -> float:
