@@ -6,9 +6,10 @@ them. Every audit returns rows of ``table_name, column_name, rule, violations``
 including zero counts, so reports from different days line up.
 
 Cost: not-null, length and JSON checks of a table run in one aggregate over a
-single scan. Key checks group by the key with map-side partial counts.
-Reference checks first reduce the child to distinct keys with row counts, so a
-hot key costs one row per map task, then anti-join the parent's distinct keys.
+single scan. All key checks share one grouped shuffle with map-side partial
+counts. Reference checks first reduce each child to distinct keys with row
+counts, so a hot key costs one row per map task, and all references to one
+parent share a single anti-join against the parent's distinct keys.
 """
 
 from __future__ import annotations
@@ -85,52 +86,77 @@ def row_checks_audit(tables: DomainTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _repeated_values(df: DataFrame, table: str, column: str, rule: str) -> DataFrame:
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.count_if(F.col("_n") > 1).alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        F.col("violations").cast("bigint"),
-    )
-
-
 def key_uniqueness_audit(tables: DomainTables) -> DataFrame:
-    parts = []
-    for name, spec in TABLES.items():
-        df = tables.table(name)
-        parts.append(_repeated_values(df, name, spec.primary_key, "primary_key"))
-        for col in spec.unique:
-            parts.append(_repeated_values(df, name, col, "unique"))
-    return reduce(DataFrame.unionByName, parts)
+    """Distinct non-null values occurring in two or more rows, per checked column.
+
+    Every checked column's values, tagged with table and column and compared as
+    their exact text, go through one grouped shuffle with map-side counts.
+    """
+    checks = [
+        (name, col, rule)
+        for name, spec in TABLES.items()
+        for col, rule in [(spec.primary_key, "primary_key")] + [(u, "unique") for u in spec.unique]
+    ]
+    values = reduce(
+        DataFrame.unionByName,
+        [
+            tables.table(name).select(
+                F.lit(name).alias("table_name"),
+                F.lit(col).alias("column_name"),
+                F.col(col).cast("string").alias("value"),
+            ).where(F.col("value").isNotNull())
+            for name, col, _ in checks
+        ],
+    )
+    repeated = (
+        values.groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("table_name", "column_name")
+        .agg(F.count_if(F.col("_n") > 1).alias("_v"))
+    )
+    names = tables.spark.createDataFrame(checks, "table_name string, column_name string, rule string")
+    return names.join(repeated, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "rule", F.coalesce(F.col("_v"), F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def orphan_key_audit(tables: DomainTables) -> DataFrame:
-    parts = []
+    """Child rows whose non-null foreign key matches no parent key.
+
+    Child keys are first reduced to (key, rows) per reference; all references
+    to the same parent key share one anti-join against its distinct keys.
+    """
+    refs: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for name, spec in TABLES.items():
-        child = tables.table(name)
         for fk in spec.foreign_keys:
-            keys = (
-                child.where(F.col(fk.column).isNotNull())
-                .groupBy(fk.column)
+            refs.setdefault((fk.parent_table, fk.parent_column), []).append((name, fk.column))
+    parts = []
+    for (parent_table, parent_col), children in refs.items():
+        keys = reduce(
+            DataFrame.unionByName,
+            [
+                tables.table(child)
+                .where(F.col(col).isNotNull())
+                .groupBy(F.col(col).alias("_key"))
                 .agg(F.count(F.lit(1)).alias("_n"))
-            )
-            parent = (
-                tables.table(fk.parent_table)
-                .select(F.col(fk.parent_column).alias(fk.column))
-                .where(F.col(fk.column).isNotNull())
-                .distinct()
-            )
-            orphans = keys.join(parent, fk.column, "left_anti")
-            parts.append(
-                orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(fk.column).alias("column_name"),
-                    F.lit("foreign_key").alias("rule"),
-                    F.col("violations").cast("bigint"),
-                )
-            )
-    return reduce(DataFrame.unionByName, parts)
+                .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "_key", "_n")
+                for child, col in children
+            ],
+        )
+        parent = tables.table(parent_table).select(F.col(parent_col).alias("_key")).distinct()
+        parts.append(
+            keys.join(parent, "_key", "left_anti")
+            .groupBy("table_name", "column_name")
+            .agg(F.sum("_n").alias("_v"))
+        )
+    orphans = reduce(DataFrame.unionByName, parts)
+    names = tables.spark.createDataFrame(
+        [(child, col, "foreign_key") for children in refs.values() for child, col in children],
+        "table_name string, column_name string, rule string",
+    )
+    return names.join(orphans, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "rule", F.coalesce(F.col("_v"), F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def constraint_audit(tables: DomainTables) -> DataFrame:
