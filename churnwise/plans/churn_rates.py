@@ -51,7 +51,7 @@ def run_churn_rate_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_churn_rate_by_segment(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
     t = DomainTables(spark, source_dir)
-    features = profiles.customer_features(*profiles._inputs(spark, source_dir), as_of=as_of)
+    features = profiles.customer_features(*profiles.feature_inputs(spark, source_dir), as_of=as_of)
     metrics = segments.customer_metrics(
         t.customers, t.transactions, t.product_usage, t.support_tickets, as_of
     )

@@ -170,19 +170,19 @@ def training_frame(features: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame
 
 
 def run_time_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    f = profiles.customer_features(*profiles._inputs(spark, source_dir), as_of=as_of)
+    f = profiles.customer_features(*profiles.feature_inputs(spark, source_dir), as_of=as_of)
     return add_time_features(f, as_of).select(
         "customer_id", "plan_id", "churn_status", *TIME_FEATURE_COLUMNS
     )
 
 
 def run_ratio_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    f = profiles.customer_features(*profiles._inputs(spark, source_dir), as_of=as_of)
+    f = profiles.customer_features(*profiles.feature_inputs(spark, source_dir), as_of=as_of)
     return with_model_features(f, as_of).select(
         "customer_id", "plan_id", "churn_status", *RATIO_FEATURE_COLUMNS
     )
 
 
 def run_training_frame(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    f = profiles.customer_features(*profiles._inputs(spark, source_dir), as_of=as_of)
+    f = profiles.customer_features(*profiles.feature_inputs(spark, source_dir), as_of=as_of)
     return training_frame(f, as_of)

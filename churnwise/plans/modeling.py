@@ -33,7 +33,7 @@ class ModelingData:
         A reliable checkpoint in the session's checkpoint folder cuts the long
         feature lineage, so a lost executor costs a re-read, not a rebuild.
         """
-        f = profiles.customer_features(*profiles._inputs(self.spark, self.source_dir), as_of=self.as_of)
+        f = profiles.customer_features(*profiles.feature_inputs(self.spark, self.source_dir), as_of=self.as_of)
         rows = features.training_frame(f, self.as_of)
         if self.spark.sparkContext.getCheckpointDir():
             return rows.checkpoint(eager=True)

@@ -221,7 +221,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _inputs(spark: SparkSession, source_dir: str):
+def feature_inputs(spark: SparkSession, source_dir: str):
+    """The six tables the feature table reads, in ``customer_features`` argument order."""
     t = DomainTables(spark, source_dir)
     return (
         t.customers,
@@ -252,9 +253,9 @@ def run_subscription_summary(spark: SparkSession, source_dir: str, as_of: str =
 
 def run_customer_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
     """Build the feature table and write it under the shared output folder."""
-    df = customer_features(*_inputs(spark, source_dir), as_of=as_of)
+    df = customer_features(*feature_inputs(spark, source_dir), as_of=as_of)
     return write_table(df, run_path(spark, "customer_features", dataset_tag(source_dir, as_of)))
 
 
 def run_scoring_feature_rows(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    return scoring_feature_rows(*_inputs(spark, source_dir), as_of=as_of)
+    return scoring_feature_rows(*feature_inputs(spark, source_dir), as_of=as_of)

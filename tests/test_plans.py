@@ -16,7 +16,7 @@ def _plan(df, capsys) -> str:
 @pytest.mark.parametrize(
     "build",
     [
-        lambda s, d: profiles.customer_features(*profiles._inputs(s, d)),
+        lambda s, d: profiles.customer_features(*profiles.feature_inputs(s, d)),
         lambda s, d: features.run_training_frame(s, d),
         lambda s, d: trends.run_usage_trends(s, d),
         lambda s, d: quality.constraint_audit(DomainTables(s, d)),
@@ -33,7 +33,7 @@ def test_scans_are_pruned_and_filtered(spark, sf001, capsys):
     plan = _plan(profiles.run_usage_summary(spark, sf001), capsys)
     assert "ReadSchema: struct<customer_id:bigint,usage_date:date,daily_usage_minutes:decimal(10,2)>" in plan
     assert "GreaterThanOrEqual(usage_date,2026-01-01)" in plan
-    plan = _plan(profiles.customer_features(*profiles._inputs(spark, sf001)), capsys)
+    plan = _plan(profiles.customer_features(*profiles.feature_inputs(spark, sf001)), capsys)
     assert "LessThanOrEqual(join_date,2026-10-01T00:00)" in plan
     assert "feature_usage" not in plan
 
