@@ -10,7 +10,7 @@ Nothing is defaulted: a customer without tickets has a null ticket count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
@@ -196,14 +196,16 @@ def scoring_feature_rows(
     """One feature row per customer id, every customer, for scoring.
 
     Of a customer's subscription groups the first by ``SCORING_ROW_ORDER``
-    (ascending, nulls first) is kept. The choice is made on the small
+    (ascending, nulls first) is kept. The choice is an aggregate on the
     per-group table, so the joins stay one-to-one.
     """
     subs = subscription_summary(subscriptions, history, as_of)
-    first = Window.partitionBy("customer_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in SCORING_ROW_ORDER]
+    # Struct ordering compares fields in turn with nulls first, so the minimum
+    # is the first group; as an aggregate it merges map-side.
+    first = F.min(F.struct(*[F.col(c) for c in SCORING_ROW_ORDER])).alias("_first")
+    subs = subs.groupBy("customer_id").agg(first).select(
+        "customer_id", *[F.col(f"_first.{c}").alias(c) for c in SCORING_ROW_ORDER]
     )
-    subs = subs.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
     one_per_id = customers.dropDuplicates(["customer_id"])
     return _feature_rows(
         one_per_id,

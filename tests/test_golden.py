@@ -151,3 +151,25 @@ def test_blocked_trends_equal_the_plain_window(g):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
     snap = trends.usage_trend_snapshot(g["usage"], AS_OF, block_rows=4).collect()
     assert [(r.customer_id, r.usage_date.isoformat()) for r in snap] == [(1, "2024-06-30")]
+
+
+def test_overlapping_subscriptions_merge_into_one_span(spark):
+    from churnwise.plans.cohorts import active_spans
+
+    subs = golden._frame(
+        spark,
+        "subscriptions",
+        ["subscription_id", "customer_id", "plan_id", "start_date", "end_date", "status", "monthly_fee"],
+        [
+            (1, 9, 1, golden.ts("2024-01-15 00:00"), golden.ts("2024-03-01 00:00"), "x", None),
+            (2, 9, 1, golden.ts("2024-02-10 00:00"), None, "x", None),
+            (3, 8, 1, golden.ts("2024-01-01 00:00"), golden.ts("2024-02-01 00:00"), "x", None),
+            (4, 8, 1, golden.ts("2024-03-01 00:00"), golden.ts("2024-04-01 00:00"), "x", None),
+        ],
+    )
+    spans = sorted((r.customer_id, str(r.start_date), str(r.end_date)) for r in active_spans(subs).collect())
+    assert spans == [
+        (8, "2024-01-01 00:00:00", "2024-02-01 00:00:00"),
+        (8, "2024-03-01 00:00:00", "2024-04-01 00:00:00"),
+        (9, "2024-01-15 00:00:00", "9999-12-31 00:00:00"),
+    ]
