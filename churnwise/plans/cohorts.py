@@ -6,16 +6,16 @@ month offset ``k`` the check time is the start of the month after cohort month
 subscriptions is active then (started on or before it, ended after it or not
 ended). Offsets run until the check time passes ``as_of``.
 
-To keep the work proportional to customers rather than customer-months, each
-customer's subscriptions are first merged into disjoint active spans (a window
-over the customer's few subscriptions), each span becomes a range of offsets
-``[first, last]``, and spans are counted per (cohort, first, last) before that
-small table is expanded into offsets.
+To keep the work proportional to subscriptions rather than customer-months,
+and safe when one customer holds a huge share of them, each subscription
+becomes a bitmask of the offsets it is active at, masks are OR-ed per customer
+(an aggregate that merges map-side), customers are counted per (cohort, mask),
+and only those distinct masks are expanded into offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
@@ -28,23 +28,6 @@ def _month_index(ts) -> F.Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def active_spans(subscriptions: DataFrame) -> DataFrame:
-    """Each customer's subscriptions merged into disjoint ``[start, end)`` spans (null end: open)."""
-    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    subs = subscriptions.where(F.col("start_date").isNotNull()).select(
-        "customer_id", "start_date", F.coalesce("end_date", far).alias("end_date")
-    ).where(F.col("end_date") > F.col("start_date"))
-    by_start = Window.partitionBy("customer_id").orderBy("start_date", "end_date")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    marked = subs.withColumn("_reach", F.max("end_date").over(before)).withColumn(
-        "_new", (F.col("_reach").isNull() | (F.col("start_date") > F.col("_reach"))).cast("int")
-    )
-    spans = marked.withColumn("_span", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-    return spans.groupBy("customer_id", "_span").agg(
-        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
-    ).drop("_span")
-
-
 def cohort_retention(
     customers: DataFrame, subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -58,22 +41,37 @@ def cohort_retention(
     grid = sizes.where(last_offset >= 0).select(
         "_cohort", "cohort_customers", F.explode(F.sequence(F.lit(0), last_offset)).alias("k")
     )
-    spans = active_spans(subscriptions).join(people, "customer_id")
+    longest = sizes.agg(F.max(last_offset)).first()[0]
+    words = max(1, ((longest or 0) + 64) // 64)
     # Offset k is checked at the start of month cohort + k + 1.
+    subs = subscriptions.select("customer_id", "start_date", "end_date").join(people, "customer_id")
     start_idx = _month_index(F.col("start_date"))
     starts_on_month = F.col("start_date") == F.date_trunc("month", F.col("start_date"))
     first = F.when(starts_on_month, start_idx - 1).otherwise(start_idx) - F.col("_cohort")
     end_idx = _month_index(F.col("end_date"))
     ends_on_month = F.col("end_date") == F.date_trunc("month", F.col("end_date"))
-    last = F.when(ends_on_month, end_idx - 2).otherwise(end_idx - 1) - F.col("_cohort")
-    ranges = spans.select(
+    last = F.when(F.col("end_date").isNull(), last_offset).otherwise(
+        F.when(ends_on_month, end_idx - 2).otherwise(end_idx - 1) - F.col("_cohort")
+    )
+    ranges = subs.where(F.col("start_date").isNotNull()).select(
+        "customer_id",
         "_cohort",
         F.greatest(first, F.lit(0)).alias("_a"),
         F.least(last, last_offset).alias("_b"),
     ).where(F.col("_a") <= F.col("_b"))
-    counted = ranges.groupBy("_cohort", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    masks = [_word_mask(F.col("_a"), F.col("_b"), w).alias(f"_m{w}") for w in range(words)]
+    per_customer = ranges.select("customer_id", "_cohort", *masks).groupBy("customer_id", "_cohort").agg(
+        *[F.bit_or(f"_m{w}").alias(f"_m{w}") for w in range(words)]
+    )
+    mask_cols = [f"_m{w}" for w in range(words)]
+    per_mask = per_customer.groupBy("_cohort", *mask_cols).agg(F.count(F.lit(1)).alias("_n"))
+    k = F.col("k")
+    bit = _shift(
+        "shiftright", F.element_at(F.array(*mask_cols), (k / 64).cast("int") + 1), (k % 64).cast("int")
+    )
     retained = (
-        counted.select("_cohort", "_n", F.explode(F.sequence("_a", "_b")).alias("k"))
+        per_mask.select("_cohort", "_n", *mask_cols, F.explode(F.sequence(F.lit(0), F.lit(64 * words - 1))).alias("k"))
+        .where((bit % 2) != 0)
         .groupBy("_cohort", "k")
         .agg(F.sum("_n").alias("retained_customers"))
     )
@@ -91,6 +89,21 @@ def cohort_retention(
     )
 
 
+def _word_mask(a, b, word: int):
+    """Bits ``a..b`` that fall in 64-bit word ``word``, as a long."""
+    lo = F.greatest(a, F.lit(64 * word)) - 64 * word
+    hi = F.least(b, F.lit(64 * word + 63)) - 64 * word
+    width = F.least(F.greatest(hi - lo + 1, F.lit(1)), F.lit(64))
+    # ``width`` low bits set: all ones shifted right without sign.
+    ones = _shift("shiftrightunsigned", F.lit(-1).cast("bigint"), (64 - width).cast("int"))
+    return F.when(hi < lo, F.lit(0).cast("bigint")).otherwise(_shift("shiftleft", ones, lo.cast("int")))
+
+
+def _shift(name: str, value, bits):
+    """A SQL bit shift (``shiftleft``, ``shiftright``, ...) with a per-row shift."""
+    return F.call_function(name, value, bits)
+
+
 def plan_change_flows(history: DataFrame, plans: DataFrame) -> DataFrame:
     """Changes per (type, old plan, new plan), with plan names and customers affected.
 

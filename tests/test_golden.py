@@ -153,9 +153,15 @@ def test_blocked_trends_equal_the_plain_window(g):
     assert [(r.customer_id, r.usage_date.isoformat()) for r in snap] == [(1, "2024-06-30")]
 
 
-def test_overlapping_subscriptions_merge_into_one_span(spark):
-    from churnwise.plans.cohorts import active_spans
+def test_cohort_retention_counts_overlapping_subscriptions_once(spark):
+    from churnwise.plans.cohorts import cohort_retention
 
+    people = golden._frame(
+        spark,
+        "customers",
+        ["customer_id", "first_name", "email", "join_date"],
+        [(8, "H", "h@example.test", golden.ts("2024-01-01 00:00")), (9, "I", "i@example.test", golden.ts("2024-01-20 00:00"))],
+    )
     subs = golden._frame(
         spark,
         "subscriptions",
@@ -167,9 +173,8 @@ def test_overlapping_subscriptions_merge_into_one_span(spark):
             (4, 8, 1, golden.ts("2024-03-01 00:00"), golden.ts("2024-04-01 00:00"), "x", None),
         ],
     )
-    spans = sorted((r.customer_id, str(r.start_date), str(r.end_date)) for r in active_spans(subs).collect())
-    assert spans == [
-        (8, "2024-01-01 00:00:00", "2024-02-01 00:00:00"),
-        (8, "2024-03-01 00:00:00", "2024-04-01 00:00:00"),
-        (9, "2024-01-15 00:00:00", "9999-12-31 00:00:00"),
-    ]
+    rows = {r.months_since_join: r for r in cohort_retention(people, subs, "2024-06-15").collect()}
+    # Checks at Feb 1, Mar 1, Apr 1, May 1, Jun 1.
+    assert sorted(rows) == [0, 1, 2, 3, 4]
+    assert [rows[k].retained_customers for k in range(5)] == [1, 2, 1, 1, 1]
+    assert all(r.cohort_customers == 2 and r.cohort_month == "2024-01" for r in rows.values())
