@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from churnwise.plans import features, modeling, profiles, segments
+from churnwise.plans import features, modeling, segments
 from churnwise.ml import preprocess
 from churnwise.sources.tables import DomainTables, distinct_transactions
 
