@@ -67,3 +67,41 @@ def test_repeated_usage_rows_leave_revenue_unchanged(spark, sf001):
     b = segments.customer_metrics(t.customers, t.transactions, doubled, t.support_tickets)
     cols = ["customer_id", "total_revenue", "transaction_count", "annual_revenue", "avg_usage"]
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+
+
+def _rank_ok(values, value, q, tol):
+    n = len(values)
+    below = sum(1 for v in values if v < value)
+    at_or_below = sum(1 for v in values if v <= value)
+    target = q * n
+    # Some rank of ``value`` among its ties lies within the tolerance.
+    return below - tol * n <= target <= at_or_below + tol * n
+
+
+def test_approx_quartile_bounds_are_within_one_percent(spark, sf001):
+    t = DomainTables(spark, sf001)
+    metrics = segments.customer_metrics(t.customers, t.transactions, t.product_usage, t.support_tickets)
+    rows = metrics.select("annual_revenue", "avg_usage", "days_since_last_activity").collect()
+    bounds = segments.approx_quartile_bounds(metrics).collect()
+    assert len(bounds) == 9
+    for b in bounds:
+        values = [float(r[b.measure]) for r in rows]
+        assert b.value in values
+        assert _rank_ok(values, b.value, b.quantile, 0.01)
+
+
+def test_approximate_medians_are_within_one_percent(spark, sf001):
+    from churnwise.ml import stats
+
+    data = modeling.ModelingData(spark, sf001)
+    train = data.train_rows.select(*features.TRAINING_COLUMNS)
+    cols = preprocess.numeric_columns(train)
+    approx = stats.approx_medians(train, cols)
+    rows = train.collect()
+    for c in cols:
+        values = [float(r[c]) for r in rows if r[c] is not None]
+        if not values:
+            assert approx[c] is None
+            continue
+        assert approx[c] in values
+        assert _rank_ok(values, approx[c], 0.5, 0.01)
