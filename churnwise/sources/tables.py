@@ -61,13 +61,21 @@ def read_table(
 
 
 class DomainTables:
-    """The domain tables of one source folder, read lazily under their schemas."""
+    """The domain tables of one source folder, read lazily under their schemas.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With ``database``, a table registered there (for example the bucketed
+    layout written by :mod:`churnwise.sources.layout`) is read instead of the
+    file, so per-customer aggregations can use its buckets without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, database: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.database = database
 
     def table(self, name: str) -> DataFrame:
+        if self.database and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return conform(self.spark.table(f"`{self.database}`.`{name}`"), TABLES[name])
         return read_table(self.spark, self.source_dir, name)
 
     @property

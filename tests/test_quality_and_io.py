@@ -97,3 +97,12 @@ def test_parameterized_query_binds_values(spark, source):
         spark, source, "SELECT COUNT(*) AS n FROM customers WHERE email = :email", {"email": "b@x.test"}
     )
     assert df.first().n == 2
+
+
+def test_bucketed_layout_serves_per_customer_aggregation_without_shuffle(spark, source, scratch, capsys):
+    layout.write_layout(spark, DomainTables(spark, source), str(scratch / "layout2"), "planted_layout2", 2).collect()
+    tables = DomainTables(spark, source, database="planted_layout2")
+    per_customer = tables.table("product_usage").groupBy("customer_id").agg(F.sum("daily_usage_minutes"))
+    per_customer.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.customer_id for r in per_customer.collect()) == [1, 2]
