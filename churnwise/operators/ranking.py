@@ -84,13 +84,15 @@ def distributed_rank(
     total_col: str | None = None,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     seed: int = 17,
+    total: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row in the order ``keys``.
 
     ``keys`` is a list of ``(column, ascending)``; the order must be total.
-    With ``total_col`` the row count is added as well.
+    With ``total_col`` the row count is added as well; pass ``total`` when the
+    row count is already known.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     ranges = max(1, min(MAX_RANGES, math.ceil(total / rows_per_range)))
     bounds = range_boundaries(df, keys, ranges, seed=seed, total=total)
     bucket = _bucket_expr(keys, bounds, 0, len(bounds)) if bounds else F.lit(0)
@@ -130,10 +132,11 @@ def distributed_ntile(
     tiles: int,
     out_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``NTILE(tiles) OVER (ORDER BY keys)`` computed range by range."""
     ranked = distributed_rank(
-        df, keys, rank_col="_pos", total_col="_n", rows_per_range=rows_per_range
+        df, keys, rank_col="_pos", total_col="_n", rows_per_range=rows_per_range, total=total
     )
     return ranked.withColumn(out_col, tile_of_rank(F.col("_pos"), F.col("_n"), tiles)).drop(
         "_pos", "_n"
