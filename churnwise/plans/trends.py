@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
-from churnwise.functions import is_weekend, safe_ratio
+from churnwise.functions import as_of_timestamp, is_weekend, safe_ratio
 from churnwise.functions.dates import as_of_date
 from churnwise.operators.rolling import DEFAULT_BLOCK_ROWS, with_row_blocks
+from churnwise.plans.segments import customer_metrics
 from churnwise.sources.tables import DomainTables
 
 TREND_COLUMNS = [
@@ -116,3 +117,49 @@ def run_usage_trend_snapshot(
     spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30
 ):
     return usage_trend_snapshot(DomainTables(spark, source_dir).product_usage, as_of, days)
+
+
+def usage_decline_alerts(
+    usage: DataFrame,
+    segments_metrics: DataFrame,
+    subscriptions: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+    days: int = 30,
+    drop_percent: float = 50.0,
+) -> DataFrame:
+    """Customers whose newest 7-row usage average fell by ``drop_percent`` or more.
+
+    Each alert carries the customer's segment and the monthly fees of its
+    subscriptions open at ``as_of`` (0 when none), so a retention team can
+    rank by value at stake.
+    """
+    today = as_of_timestamp(as_of)
+    newest = usage_trend_snapshot(usage, as_of, days).where(
+        F.col("usage_percent_change") <= F.lit(-drop_percent)
+    )
+    fees = (
+        subscriptions.where(
+            (F.col("start_date") <= today) & (F.col("end_date").isNull() | (F.col("end_date") > today))
+        )
+        .groupBy("customer_id")
+        .agg(F.sum("monthly_fee").alias("open_monthly_fees"))
+    )
+    return (
+        newest.join(segments_metrics.select("customer_id", "customer_segment"), "customer_id", "left")
+        .join(fees, "customer_id", "left")
+        .select(
+            "customer_id",
+            "usage_date",
+            "recent_7day_avg_usage",
+            "prev_7day_avg_usage",
+            "usage_percent_change",
+            "customer_segment",
+            F.coalesce(F.col("open_monthly_fees"), F.lit(0)).cast("decimal(20,2)").alias("open_monthly_fees"),
+        )
+    )
+
+
+def run_usage_decline_alerts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
+    t = DomainTables(spark, source_dir)
+    metrics = customer_metrics(t.customers, t.transactions, t.product_usage, t.support_tickets, as_of)
+    return usage_decline_alerts(t.product_usage, metrics, t.subscriptions, as_of)
