@@ -120,8 +120,8 @@ def plan_change_flows(history: DataFrame, plans: DataFrame) -> DataFrame:
     old = names.select(F.col("plan_id").alias("old_plan_id"), F.col("plan_name").alias("old_plan_name"))
     new = names.select(F.col("plan_id").alias("new_plan_id"), F.col("plan_name").alias("new_plan_name"))
     return (
-        flows.join(F.broadcast(old), "old_plan_id", "left")
-        .join(F.broadcast(new), "new_plan_id", "left")
+        flows.join(old, "old_plan_id", "left")
+        .join(new, "new_plan_id", "left")
         .select(
             "change_type", "old_plan_id", "old_plan_name", "new_plan_id", "new_plan_name", "changes", "customers"
         )
