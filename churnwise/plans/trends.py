@@ -163,3 +163,8 @@ def run_usage_decline_alerts(spark: SparkSession, source_dir: str, as_of: str =
     t = DomainTables(spark, source_dir)
     metrics = customer_metrics(t.customers, t.transactions, t.product_usage, t.support_tickets, as_of)
     return usage_decline_alerts(t.product_usage, metrics, t.subscriptions, as_of)
+
+
+def run_usage_trends_14d(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
+    """Rolling trends over a two-week look-back instead of thirty days."""
+    return run_usage_trends(spark, source_dir, as_of, days=14)
