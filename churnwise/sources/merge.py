@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +107,7 @@ class KeyedTransactionTable:
             .where(F.col("transaction_id").isNotNull())
             .dropDuplicates(["transaction_id"])
             .withColumn("bucket", bucket)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         old_paths = sorted({manifest[b] for b in touched if b in manifest})
@@ -124,6 +126,7 @@ class KeyedTransactionTable:
         attempt_id = uuid.uuid4().hex
         attempt = f"{self.root}/data/batch={seq}/attempt={attempt_id}"
         merged.repartition("bucket").write.partitionBy("bucket").parquet(attempt)
+        rows.unpersist()
         manifest = dict(manifest)
         for b in touched:
             manifest[b] = f"{attempt}/bucket={b}"
