@@ -177,7 +177,8 @@ def _counted(runs: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc, key, start, size): ranges of windows of ``texts`` (doc, key, text) that occur again."""
     runs = stored(_sampled(texts))
-    shared = runs.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample")
+    # Written first, so that Spark can split the join where one sample has very many runs.
+    shared = stored(runs.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample"))
     runs = runs.join(shared, "sample", "left_semi")
     alike = ["sample", "whole", "size", "distance"]
     runs = stored(runs)
