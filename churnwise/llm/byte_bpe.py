@@ -22,13 +22,15 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from churnwise.llm.vocabulary import PATTERN, encoder, rank_file, read_ranks
 from churnwise.llm.workspace import documents
 
-# Words a Python process remembers; beyond this it starts afresh.
-REMEMBERED = 1_000_000
+# Words a Python process remembers; beyond this it forgets those it hasn't met for longest.
+REMEMBERED = 400_000
+# Words in one query.
+WORDS = 20_000
 # A round contracts one pair a word, so a run of letters as long as this is left to
 # the tokenizer library, which gives the same ids.
 LONG = 256
 # Bytes of text whose words are looked up together.
-TOGETHER = 8 << 20
+TOGETHER = 4 << 20
 
 ENCODE = """
 WITH RECURSIVE state(round, word, place, token, next_token, next_place) AS (
@@ -64,6 +66,26 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
 
 
+class Memory(dict):
+    """A dictionary of bounded size that forgets what wasn't looked up for longest."""
+
+    def __init__(self) -> None:
+        self.older: dict = {}
+
+    def unknown(self, keys: set) -> list:
+        """Those of ``keys`` that have no value; the others are ready to be looked up."""
+        if len(self) > REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        missing = []
+        for key in keys - self.keys():
+            if key in self.older:
+                self[key] = self.older[key]
+            else:
+                missing.append(key)
+        return missing
+
+
 class Codec:
     """Encodes and decodes words with the ranks of one file, remembering both ways."""
 
@@ -73,9 +95,8 @@ class Codec:
 
         self.ranks = ranks = read_ranks(path)
         self.split = regex.compile(PATTERN).findall
-        self.library = encoder(path)
-        self.ids: dict[str, bytes] = {}
-        self.texts: dict[bytes, bytes] = {}
+        self.path = path
+        self.ids, self.texts = Memory(), Memory()
         merges = np.array(
             [
                 (ranks[t[:i]], ranks[t[i:]], rank)
@@ -109,19 +130,17 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [self.split(t) for t in texts]
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
         new = []
-        for word in set().union(*split) - self.ids.keys():
+        for word in self.ids.unknown(set().union(*split)):
             raw = word.encode()
             if raw in self.ranks:
                 self.ids[word] = np.array([self.ranks[raw]], "<u4").tobytes()
             elif len(raw) >= LONG:
-                self.ids[word] = np.array(self.library.encode_ordinary(word), "<u4").tobytes()
+                self.ids[word] = np.array(encoder(self.path).encode_ordinary(word), "<u4").tobytes()
             else:
                 new.append((word, raw))
-        for low in range(0, len(new), 50_000):
-            some = new[low : low + 50_000]
+        for low in range(0, len(new), WORDS):
+            some = new[low : low + WORDS]
             data = np.frombuffer(b"".join(raw for _, raw in some), np.uint8)
             self._rows("bytes", "token", self.bytes[data], np.array([len(raw) for _, raw in some]))
             found = self.db.sql(ENCODE).to_arrow_table()["ids"].combine_chunks()
@@ -137,12 +156,10 @@ class Codec:
             ends = (np.flatnonzero(self.opens[np.frombuffer(raw, "<u4")]) * 4).tolist()
             ends = [0, *ends, len(raw)]
             split.append([raw[a:b] for a, b in zip(ends, ends[1:])])
-        if len(self.texts) > REMEMBERED:
-            self.texts.clear()
+        new = self.texts.unknown(set().union(*split) - {b""})
         self.texts[b""] = b""
-        new = list(set().union(*split) - self.texts.keys())
-        for low in range(0, len(new), 50_000):
-            some = new[low : low + 50_000]
+        for low in range(0, len(new), WORDS):
+            some = new[low : low + WORDS]
             data = np.frombuffer(b"".join(some), "<u4").astype(np.int32)
             self._rows("tokens", "token", data, np.array([len(x) // 4 for x in some]))
             for ids, text in zip(some, self.db.sql(DECODE).to_arrow_table()["text"].to_pylist()):
@@ -155,37 +172,46 @@ def _codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _map_column(df: DataFrame, source: str, target: str, work: str, ranks: str | None) -> DataFrame:
-    """``df`` with the binary column ``target`` made from ``source`` by a method of the codec."""
+def _coded(df: DataFrame, source: str, ranks: str | None, *steps: str) -> DataFrame:
+    """``df`` with a binary column for each step: ``encode`` makes ``ids``, ``decode`` makes ``decoded``."""
     path = ranks or rank_file()
-    head = df.drop(target)
-    schema = StructType([*head.schema, StructField(target, BinaryType())])
+    targets = [{"encode": "ids", "decode": "decoded"}[s] for s in steps]
+    head = df.drop(*targets) if source != "ids" else df.drop("decoded")
+    schema = StructType([*head.schema, *(StructField(t, BinaryType()) for t in targets)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(path)
         for batch in batches:
-            step = max(1, int(batch.num_rows * TOGETHER / max(TOGETHER, batch[source].nbytes)))
-            for low in range(0, batch.num_rows, step):
-                some = batch.slice(low, step)
-                values = some[source].fill_null(b"" if work == "decode" else "").to_pylist()
-                yield some.append_column(target, pa.array(getattr(_codec(path), work)(values), pa.binary()))
+            rows = max(1, int(batch.num_rows * TOGETHER / max(TOGETHER, batch[source].nbytes)))
+            for low in range(0, batch.num_rows, rows):
+                some = batch.slice(low, rows)
+                values = some[source].fill_null(b"" if source == "ids" else "").to_pylist()
+                for step, target in zip(steps, targets):
+                    values = getattr(codec, step)(values)
+                    some = some.append_column(target, pa.array(values, pa.binary()))
+                yield some
 
     return head.mapInArrow(run, schema)
 
 
 def encode(df: DataFrame, ranks: str | None = None) -> DataFrame:
-    """``df`` with ``ids``, the token ids of ``text``; a null text is empty."""
-    return _map_column(df, "text", "ids", "encode", ranks)
+    """``df`` with ``ids``, the little-endian 32-bit token ids of ``text``; a null text is empty."""
+    return _coded(df, "text", ranks, "encode")
 
 
 def decode(df: DataFrame, ranks: str | None = None) -> DataFrame:
     """``df`` with ``decoded``, the bytes that the ids in ``ids`` stand for."""
-    return _map_column(df, "ids", "decoded", "decode", ranks)
+    return _coded(df, "ids", ranks, "decode")
+
+
+def encode_and_decode(df: DataFrame, ranks: str | None = None) -> DataFrame:
+    """Both in one pass, so that a task needs one Python process: ``decoded`` comes from ``ids``."""
+    return _coded(df, "text", ranks, "encode", "decode")
 
 
 def run_encode_documents(spark: SparkSession, source: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the decoded bytes."""
-    ids = encode(documents(spark, source).select("doc_id", "text")).drop("text")
-    return decode(ids).select(
+    return encode_and_decode(documents(spark, source).select("doc_id", "text")).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -24,8 +24,9 @@ BLOCK = 128
 
 def units(text: Column, by_character: Column) -> Column:
     """Hashes of the words of a text, or of its characters."""
-    by_word = F.array_remove(F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " "), "")
-    return F.transform(F.when(by_character, F.split(text, "")).otherwise(by_word), lambda w: F.xxhash64(w))
+    by_word = F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " ")
+    parts = F.when(by_character, F.split(text, "")).otherwise(by_word)
+    return F.transform(F.array_remove(parts, ""), lambda w: F.xxhash64(w))
 
 
 def anchors(hashes: Column) -> Column:

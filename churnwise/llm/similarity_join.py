@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -60,25 +61,30 @@ def _sketches(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def sketches(docs: DataFrame, *keep: str) -> DataFrame:
-    """``keep``, the hash of each text's shingle set (``node``) and its tokens.
+    """``keep``, the hash of each text's shingle set (``node``), its tokens and their lower halves.
 
     Different sets share a hash with probability 2**-64.
     """
-    schema = docs.select(*keep).schema.add("node", "long").add("tokens", "binary")
+    schema = docs.select(*keep).schema.add("node", "long").add("tokens", "binary").add("marks", "binary")
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in ta.slices(batches, "_text"):
             key, _, tokens = _sketches(*ta.shingles(data, bounds, WIDTH), len(bounds) - 1)
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns[:-1], pa.array(key.view(np.int64)), pa.array([t.tobytes() for t in tokens], pa.binary())],
+                [
+                    *rows.columns[:-1],
+                    pa.array(key.view(np.int64)),
+                    pa.array([t.tobytes() for t in tokens], pa.binary()),
+                    pa.array([t.tobytes() for t in tokens.astype(np.uint16)], pa.binary()),
+                ],
                 names=schema.names,
             )
 
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(sketch, schema)
 
 
-def _tokens(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
+def _tokens(column: pa.Array, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, TOKENS)
 
 
 def _follow(rows: DataFrame) -> DataFrame:
@@ -113,96 +119,99 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _settled(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of ``n`` rows are close to one that stands for them, given all close pairs (a < b)."""
+    led = np.zeros(n, bool)
+    led[b] = True
+    settled = np.zeros(n, bool)
+    settled[b[~led[a]]] = True
+    return settled
+
+
 def _compare(members: DataFrame) -> DataFrame:
-    """(path, node, root) for every row of ``members`` (path, block, node, tokens).
+    """(path, node, root, open) for every row of ``members`` (path, block, n, node, marks).
 
-    ``root`` is the row's smallest relative in its block of the bucket.
+    ``root`` is the row's smallest relative in its block of the bucket. Rows of a bucket
+    of several blocks stay ``open``, except those that another row of the block stands
+    for: whatever is similar to them is fairly similar to that row too.
     """
-    least = math.ceil((SIMILARITY - SLACK) * TOKENS)
+    loose, close = (math.ceil(x * TOKENS) for x in (SIMILARITY - SLACK, SIMILARITY))
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         group = ta.mix(table["path"].to_numpy().view(np.uint64)) + table["block"].to_numpy().astype(np.uint64)
-        tokens, n = _tokens(table["tokens"].combine_chunks()), len(table)
+        tokens, n = _tokens(table["marks"].combine_chunks(), np.uint16), len(table)
         found, lag, at = [], 1, np.arange(n - 1)
         while len(at := at[at + lag < n]) and len(at := at[group[at] == group[at + lag]]):
-            near = at[(tokens[at] == tokens[at + lag]).sum(axis=1) >= least]
-            found.append((near, near + lag))
+            same = (tokens[at] == tokens[at + lag]).sum(axis=1)
+            near = same >= loose
+            found.append((at[near], at[near] + lag, same[near] >= close))
             lag += 1
-        a, b = (np.concatenate([x[i] for x in found] or [np.zeros(0, int)]) for i in (0, 1))
-        root = _roots(n, a, b)
+        a, b, strict = (np.concatenate([x[i] for x in found] or [np.zeros(0, int)]) for i in range(3))
+        strict = strict.astype(bool)
+        large = table["n"].to_numpy() > BUCKET
+        node = table["node"].combine_chunks()
         return pa.RecordBatch.from_arrays(
-            [table["path"].combine_chunks(), table["node"].combine_chunks(), table["node"].combine_chunks().take(pa.array(root))],
-            names=["path", "node", "root"],
+            [
+                table["path"].combine_chunks(),
+                node,
+                node.take(pa.array(_roots(n, a, b))),
+                pa.array(large & ~_settled(n, a[strict], b[strict])),
+            ],
+            names=["path", "node", "root", "open"],
         )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            while batch.num_rows > 8 * BUCKET:
-                held.append(batch.slice(0, 8 * BUCKET))
-                batch = batch.slice(8 * BUCKET)
+            for low in range(0, batch.num_rows, 8 * BUCKET):
+                held.append(batch.slice(low, 8 * BUCKET))
                 table = pa.Table.from_batches(held)
-                last = _last_group(table)
-                if last:
+                if last := _last_group(table):
                     yield pairs(table.slice(0, last))
                 held = table.slice(last).to_batches()
-            held.append(batch)
-        if held and (table := pa.Table.from_batches(held)).num_rows:
-            yield pairs(table)
+        if held:
+            yield pairs(pa.Table.from_batches(held))
 
     dealt = members.repartition("path", "block").sortWithinPartitions("path", "block")
-    return dealt.mapInArrow(compare, "path long, node long, root long")
+    return dealt.mapInArrow(compare, "path long, node long, root long, open boolean")
 
 
 def _last_group(table: pa.Table) -> int:
     """First row of the last (path, block), which may go on in the next batch."""
     path, block = table["path"].to_numpy(), table["block"].to_numpy()
-    return int(np.flatnonzero((path != path[-1]) | (block != block[-1]))[-1:].sum() + 1) if (path[0], block[0]) != (path[-1], block[-1]) else 0
+    other = np.flatnonzero((path != path[-1]) | (block != block[-1]))
+    return int(other[-1]) + 1 if len(other) else 0
 
 
 def _connect(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all sets of ``sets`` (node, tokens) likely to be similar."""
+    """Links (a, b) that connect all sets of ``sets`` (node, tokens, marks) likely to be similar."""
     missed = math.exp(-SIMILARITY * BRANCHES)
     runs = math.ceil(math.log(1 - RECALL) / math.log(missed))
     start = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long")))
     active = sets.select(start.alias("path"), "node", "tokens")
     links = []
-    for depth in range(MAX_DEPTH + 1):
+    for _ in range(MAX_DEPTH):
         paths = stored(_follow(active))
-        counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        blocks = F.ceil(F.col("n") / BUCKET)
-        members = stored(
-            paths.join(counts, "path")
-            .join(sets, "node")
-            .select("path", F.pmod(F.xxhash64("node", "path"), blocks).alias("block"), "n", "node", "tokens")
-        )
+        counts = stored(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        block = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("n") / BUCKET)).alias("block")
+        members = paths.join(counts, "path").join(sets, "node").select("path", block, "n", "node", "marks")
         roots = stored(_compare(members))
         links.append(roots.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
-        # A large bucket whose blocks each hold one close group has nothing left to find.
-        large = members.where(F.col("n") > BUCKET).select("path", "n").distinct()
-        loose = (
-            roots.join(large, "path")
-            .groupBy("path")
-            .agg(F.countDistinct("root").alias("groups"), F.first("n").alias("n"))
-            .where(F.col("groups") > F.ceil(F.col("n") / BUCKET))
-            .select("path")
-        )
-        active = members.join(loose, "path", "left_semi")
-        if active.isEmpty():
+        left = roots.where("open").select("path", "node")
+        if left.isEmpty():
             break
+        active = left.join(sets, "node")
     else:
         links.append(_rest(active))
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+    return reduce(DataFrame.unionByName, links)
 
 
 def _rest(active: DataFrame) -> DataFrame:
     """Compare each set with its whole bucket, for buckets that never came apart."""
     pairs = active.alias("x").join(active.alias("y"), F.expr("x.path = y.path and x.node < y.node"))
     same = F.expr(f"size(filter(sequence(0, {TOKENS - 1}), i -> substr(x.tokens, 4 * i + 1, 4) = substr(y.tokens, 4 * i + 1, 4)))")
-    return pairs.where(same >= math.ceil((SIMILARITY - SLACK) * TOKENS)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    near = pairs.where(same >= math.ceil((SIMILARITY - SLACK) * TOKENS))
+    return near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def _exact_links(table: pa.Table) -> pa.Table:
@@ -224,8 +233,8 @@ def _exact_links(table: pa.Table) -> pa.Table:
         held = np.zeros((len(sets), 4096), np.float32)
         held[row[a:b], column[a:b] - low] = 1
         common += held @ held.T
-    # Exact in integers: common / (size + size - common) >= 4 / 5.
-    alike = common * (1 + SIMILARITY) >= SIMILARITY * (size[:, None] + size[None, :]) - 1e-6
+    # common / (size + size - common) >= SIMILARITY, without loss for a pair exactly at the limit.
+    alike = common.astype(np.float64) * (1 + SIMILARITY) >= SIMILARITY * (size[:, None] + size[None, :]) - 1e-6
     np.fill_diagonal(alike, False)
     if side.any():
         alike &= side[:, None] != side[None, :]
@@ -283,17 +292,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     rows = stored(sketches(docs, "doc_id"))
     texts = stored(
         rows.groupBy("node").agg(
-            F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.min("tokens").alias("tokens")
+            F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.min("tokens").alias("tokens"), F.min("marks").alias("marks")
         )
     )
-    groups = components(_connect(texts.select("node", "tokens")))
+    groups = components(_connect(texts.select("node", "tokens", "marks")))
     named = groups.join(texts, "node").select("node", "component", F.col("first_id").alias("doc_id"))
     verified = stored(_verified(docs, named))
     linked = components(verified.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     head = texts.select(F.col("node").alias("component"), F.col("first_id").alias("class_first"))
     classes = linked.join(head, "component").join(counts, "node").select("node", "component", "class_first", "n_links")
-    every = texts.drop("tokens").join(classes, "node", "left").select(
+    every = texts.drop("tokens", "marks").join(classes, "node", "left").select(
         "node",
         F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("class_first")).alias("class_id"),
         F.coalesce("component", "node").alias("class_key"),
