@@ -53,6 +53,19 @@ def not_null_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
     ]
 
 
+def is_json(value: Column) -> Column:
+    """Whether a text is exactly one JSON document; repeated names in an object are allowed.
+
+    The parsers stop after the first document, so the text is also read as the content
+    of an array and of an object: only a single document fits both. They take single
+    quotes as well, which may stand inside strings only.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), value, F.lit("}")))) == 1
+    bare = F.regexp_replace(value, r'"(?:[^"\\]|\\.)*"', "")
+    return F.coalesce(one & member & ~bare.contains("'"), F.lit(False))
+
+
 def type_fit_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
     checks = [
         (c.name, "max_length", F.count_if(F.char_length(c.name) > c.max_length))
@@ -60,7 +73,7 @@ def type_fit_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
         if c.max_length is not None
     ]
     checks += [
-        (c.name, "json", F.count_if(F.col(c.name).isNotNull() & F.try_parse_json(c.name).isNull()))
+        (c.name, "json", F.count_if(F.col(c.name).isNotNull() & ~is_json(F.col(c.name))))
         for c in spec.columns
         if c.is_json
     ]
