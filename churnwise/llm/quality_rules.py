@@ -156,7 +156,7 @@ def good_texts(docs: DataFrame) -> DataFrame:
     bounds = stored(limits(with_ratios(stored(measure(docs, "lang", "source")))))
     # Other columns are set aside under names that none of the measures has.
     aside = {c: f"_{i}" for i, c in enumerate(docs.columns) if c not in ("lang", "source", "text")}
-    measured = measure(docs.withColumnsRenamed(aside), *aside.values(), "lang", "source", "text")
+    measured = measure(docs.toDF(*(aside.get(c, c) for c in docs.columns)), *aside.values(), "lang", "source", "text")
     kept = _verdict(with_ratios(measured), bounds).where("kept")
     return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
