@@ -3,8 +3,9 @@
 A surrogate depends on a secret key and the entity alone, so an entity has the same
 one wherever it occurs. Numbers and addresses are permuted within their own format,
 which can't make two of them equal. Names, mail addresses and access keys are written
-anew from a 64-bit hash; before any text is changed the surrogates of all entities
-are checked, and a clash leads to another version of the key.
+anew from a hash; before any text is changed the surrogates of all entities are
+checked, and a clash leads to another version with longer words. Mail addresses and
+names that differ only in case are one entity.
 """
 
 from __future__ import annotations
@@ -18,18 +19,21 @@ from churnwise.llm.workspace import documents, stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
+PART = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "number": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)|(?<![\w.])\d{3}-\d{2}-\d{4}(?!\w)",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {PART}(?: {PART})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # Letters for the digits of a hexadecimal hash: pairs of them read as syllables.
 CONSONANTS, VOWELS = "bdfgklmnprstvzhj", "aeiouaeiouaeioua"
+# Syllables of a made-up word: 44 bits, enough for a million different names.
+SYLLABLES = 7
 LATIN, CYRILLIC = "bdfgklmnprstvzhjaeiouBDFGKLMNPRSTVZHJ", "бдфгклмнпрствзхжаеиоуБДФГКЛМНПРСТВЗХЖ"
 
 
@@ -79,29 +83,42 @@ def _address(key: str, entity: Column) -> Column:
     return F.concat_ws(".", *split(new["left"]), *split(new["right"]))
 
 
-def _word(key: str, word: Column, ending: Column) -> Column:
+def _word(key: str, word: Column, ending: str, syllables: int) -> Column:
     """A made-up capitalised word from a hash of ``word``, in its script."""
-    hashed = F.lpad(F.lower(F.hex(_hash(key, F.lower(word)))), 16, "0")
+    hashed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lower(word)), 256)
     letters = [
-        F.translate(F.substring(hashed, i, 1), "0123456789abcdef", VOWELS if i % 2 == 0 else CONSONANTS) for i in range(2, 16)
+        F.translate(F.substring(hashed, i, 1), "0123456789abcdef", VOWELS if i % 2 == 0 else CONSONANTS)
+        for i in range(1, 2 * syllables + 1)
     ]
-    plain = F.initcap(F.concat(*letters[1:], ending))
+    plain = F.initcap(F.concat(*letters, F.lit(ending)))
     return F.when(word.rlike(r"\p{IsCyrillic}"), F.translate(plain, LATIN, CYRILLIC)).otherwise(plain)
 
 
-def _name(key: str, entity: Column) -> Column:
+def _name(key: str, entity: Column, syllables: int) -> Column:
     """The title stays and tells the gender; each part of the name is replaced by itself."""
     title = F.regexp_extract(entity, r"^\S+ ", 0)
-    parts = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), "[ -]")
-    given = F.when(title.rlike(f"^(?:{FEMALE})"), "na").otherwise("n")
-    both = F.concat_ws(" ", _word(key, F.get(parts, F.lit(0)), given), _word(key, F.get(parts, F.lit(1)), F.lit("s")))
-    return F.concat(title, F.when(F.size(parts) > 1, both).otherwise(_word(key, F.get(parts, F.lit(0)), F.lit("s"))))
+    parts = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
 
+    def named(part: Column, ending: str) -> Column:
+        return F.array_join(F.transform(F.split(part, "-"), lambda word: _word(key, word, ending, syllables)), "-")
 
-def _email(key: str, entity: Column) -> Column:
+    first, last = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
+    given = F.when(title.rlike(f"^(?:{FEMALE})"), named(first, "na")).otherwise(named(first, "n"))
+    return F.concat(title, F.when(last.isNull(), named(first, "s")).otherwise(F.concat_ws(" ", given, named(last, "s"))))
+
+
+def _email(key: str, entity: Column, syllables: int) -> Column:
+    """Two words, since there are far more addresses than names, and as many digits as before."""
+    entity = F.lower(entity)
     number = F.regexp_extract(entity, r"\d+(?=@)", 0)
     end = F.when(number != "", F.concat(F.lit("."), F.lpad(F.pmod(_hash(f"{key}n", entity), F.lit(10**9)).cast("string"), F.length(number), "0")))
-    return F.concat(F.lower(_word(key, entity, F.lit(""))), F.coalesce(end, F.lit("")), F.lit("@example.com"))
+    return F.concat(
+        F.lower(_word(key, entity, "", syllables)),
+        F.lit("."),
+        F.lower(_word(f"{key}2", entity, "", syllables)),
+        F.coalesce(end, F.lit("")),
+        F.lit("@example.com"),
+    )
 
 
 def _secret(key: str, entity: Column) -> Column:
@@ -120,22 +137,28 @@ def kind_of(entity: Column) -> Column:
     )
 
 
-def surrogate(key: str, entity: Column, kind: Column) -> Column:
-    made = {"email": _email, "ip": _address, "phone": _digits, "number": _digits, "secret": _secret, "name": _name}
-    return F.coalesce(*(F.when(kind == k, make(f"{key}|{k}", entity)) for k, make in made.items()))
+def surrogate(key: str, version: int, entity: Column, kind: Column) -> Column:
+    """The surrogate of ``entity``; words get longer with the version, so clashes end."""
+    written = {"email": _email, "name": _name}
+    permuted = {"ip": _address, "phone": _digits, "number": _digits, "secret": _secret}
+    own = f"{key}|{version}"
+    return F.coalesce(
+        *(F.when(kind == k, make(f"{own}|{k}", entity, SYLLABLES + version)) for k, make in written.items()),
+        *(F.when(kind == k, make(f"{own}|{k}", entity)) for k, make in permuted.items()),
+    )
 
 
-def checked_key(docs: DataFrame, key: str) -> str:
-    """``key``, or the first version of it under which no surrogate serves two entities or is one itself."""
+def first_version(docs: DataFrame, key: str) -> int:
+    """The first version under which no two entities share a surrogate and none is its own."""
     entities = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ANY), 0)).alias("entity")).distinct()
     entities = stored(entities.withColumn("kind", kind_of(F.col("entity"))))
+    same = F.when(F.col("kind").isin("email", "name"), F.lower("entity")).otherwise(F.col("entity"))
     version = 0
     while True:
-        own = f"{key}|{version}"
-        made = entities.select("entity", surrogate(own, F.col("entity"), F.col("kind")).alias("made"))
-        uses = made.select(F.col("made").alias("text")).unionByName(made.select(F.col("entity").alias("text")))
-        if uses.groupBy("text").count().where("count > 1").isEmpty():
-            return own
+        made = entities.select(same.alias("entity"), surrogate(key, version, F.col("entity"), F.col("kind")).alias("made"))
+        uses = made.groupBy("made").agg(F.min("entity").alias("least"), F.max("entity").alias("most"))
+        if uses.where("least <> most or made = least").isEmpty():
+            return version
         version += 1
 
 
@@ -144,10 +167,10 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
 
     A null text stays null. Texts without private data stay as they are.
     """
-    own = checked_key(docs, key)
+    version = first_version(docs, key)
     found = F.regexp_extract_all("text", F.lit(ANY), 0)
     marked = docs.withColumn("_found", found)
-    made = F.transform("_found", lambda e: surrogate(own, e, kind_of(e)))
+    made = F.transform("_found", lambda e: surrogate(key, version, e, kind_of(e)))
     woven = F.array_join(F.flatten(F.transform(F.arrays_zip(F.split("text", ANY).alias("gap"), made.alias("new")), lambda p: F.array(p["gap"], F.coalesce(p["new"], F.lit(""))))), "")
     return marked.withColumns(
         {"text": F.when(F.size("_found") > 0, woven).otherwise(F.col("text")), "n_replaced": F.greatest(F.size("_found"), F.lit(0))}

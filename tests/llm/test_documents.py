@@ -141,6 +141,17 @@ def test_surrogates(spark):
     assert new[2:] == texts[2:]
 
 
+def test_surrogates_of_entities_alike(spark):
+    # Made-up private data that differs only in case, hyphens or spaces.
+    texts = ["Jo@x.org jo@X.org", "Mr. Hans-Peter Stone, Mr. Hans Peter, Mr. Hans-Peter", "Herr Петр Иванов"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    mails, names, other = (r.text for r in surrogates.replace(docs, "test key").orderBy("doc_id").collect())
+    assert len(set(mails.split(" "))) == 1 and "x.org" not in mails.lower()
+    assert re.fullmatch(r"Mr\. \w+-\w+ \w+, Mr\. \w+ \w+, Mr\. \w+-\w+", names)
+    assert not re.search("Hans|Peter|Stone", names) and len(set(names.split(", "))) == 3
+    assert re.fullmatch(r"Herr [А-я]+ [А-я]+", other) and "Иванов" not in other
+
+
 def test_fingerprints(odd_docs):
     rows = fingerprints.with_next(fingerprints.fingerprint(odd_docs.where("doc_id < 7"))).orderBy("doc_id").collect()
     assert [r.next_text for r in rows] == [r.text for r in rows[1:]] + [rows[0].text]
