@@ -1,12 +1,9 @@
 """Fitted statistics of the model inputs, computed as distributed aggregates.
 
-Exact medians avoid ``percentile``, whose final merge holds every distinct
-value of a column in one task. Instead one pass of ``percentile_approx`` (a
-bounded sketch per partition) brackets the median ranks, a second pass counts
-the values below each bracket and keeps only the values inside it, whose
-number is bounded by the sketch's rank error, and the exact middle values are
-read from those. If a bracket misses (the sketch guarantee is probabilistic
-only in its merge order), it widens and repeats.
+Exact medians avoid ``percentile``, whose final merge holds every distinct value of
+a column in one task. Values are counted instead, all columns together, and a running
+sum over the ordered counts, taken range by range, shows which value holds each
+middle place. Only those values, two per column at most, reach the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.operators.ranking import DEFAULT_ROWS_PER_RANGE, distributed_prefix_sum
+
 APPROX_ACCURACY = 10_000
 
 
@@ -34,96 +33,32 @@ def non_null_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
     return {c: row[c] for c in cols}
 
 
+def middle_values(df: DataFrame, cols: list[str], rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """(column number, value, rows in the middle places): one or two rows per column with values."""
+    column = [F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)]
+    values = df.select(F.inline(F.array(*column))).where("x IS NOT NULL")
+    counts = values.groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
+    present = dict(enumerate(non_null_counts(df, cols).values()))
+    places, before = [], 0
+    for m in present.values():
+        places += [before + (m - 1) // 2, before + m // 2] if m else []
+        before += m
+    ranked = distributed_prefix_sum(counts, [("c", True), ("x", True)], "n", "first", rows_per_range)
+    held = F.filter(
+        F.array(*map(F.lit, places)).cast("array<bigint>"),
+        lambda k: (k >= F.col("first")) & (k < F.col("first") + F.col("n")),
+    )
+    return ranked.select("c", "x", F.size(held).alias("places")).where("places > 0")
+
+
 def exact_medians(
-    df: DataFrame, cols: list[str], max_inside: int = 200_000
+    df: DataFrame, cols: list[str], rows_per_range: int = DEFAULT_ROWS_PER_RANGE
 ) -> dict[str, float | None]:
-    """Interpolated medians (mean of the two middle values for an even count).
-
-    Two scans per attempt: one for the counts and the sketch bracket, one that
-    counts the values below each bracket and returns the values inside it as
-    (value, count) pairs, so a value repeated by millions of rows costs one pair.
-    """
-    result: dict[str, float | None] = {}
-    counts: dict[str, int] = {}
-    todo = list(cols)
-    spread = 2.0
-    while todo:
-        known = [counts[c] for c in todo if c in counts]
-        accuracy = max(APPROX_ACCURACY, int(16 * max(known, default=0) / max_inside) + 1)
-        width = spread / accuracy
-        lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
-        first = df.agg(
-            *[
-                agg
-                for i, c in enumerate(todo)
-                for agg in (
-                    F.count(F.col(c)).alias(f"n{i}"),
-                    F.percentile_approx(F.col(c).cast("double"), [lo_q, hi_q], accuracy).alias(f"b{i}"),
-                )
-            ]
-        ).first()
-        bracket = {}
-        for i, c in enumerate(todo):
-            counts[c] = first[f"n{i}"]
-            if counts[c] == 0:
-                result[c] = None
-            else:
-                lo, hi = first[f"b{i}"]
-                bracket[c] = (
-                    float("-inf") if lo_q == 0.0 else lo,
-                    float("inf") if hi_q == 1.0 else hi,
-                )
-        todo = list(bracket)
-        if not todo:
-            break
-        sides = []
-        for c in todo:
-            x = F.col(c).cast("double")
-            lo, hi = bracket[c]
-            side = F.when(x < F.lit(lo), F.lit(-1)).when(x <= F.lit(hi), F.lit(0))
-            sides.append(
-                F.struct(
-                    F.lit(c).alias("c"),
-                    side.alias("side"),
-                    F.when(side == 0, x).alias("x"),
-                )
-            )
-        rows = (
-            df.select(F.explode(F.array(*sides)).alias("s"))
-            .where(F.col("s.side").isNotNull())
-            .groupBy("s.c", "s.side", "s.x")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        below: dict[str, int] = {c: 0 for c in todo}
-        pairs: dict[str, list[tuple[float, int]]] = {c: [] for c in todo}
-        for r in rows:
-            if r.side == -1:
-                below[r.c] += r.n
-            else:
-                pairs[r.c].append((r.x, r.n))
-        retry = []
-        for c in todo:
-            m, b = counts[c], below[c]
-            k1, k2 = (m - 1) // 2, m // 2
-            ordered = sorted(pairs[c])
-            total = sum(n for _, n in ordered)
-            if b <= k1 and k2 < b + total:
-                result[c] = (_kth(ordered, k1 - b) + _kth(ordered, k2 - b)) / 2.0
-            else:
-                retry.append(c)
-        todo = retry
-        spread *= 4
-    return {c: result.get(c) for c in cols}
-
-
-def _kth(pairs: list[tuple[float, int]], k: int) -> float:
-    """The ``k``-th (0-based) value of a sorted run-length list."""
-    for value, n in pairs:
-        if k < n:
-            return value
-        k -= n
-    raise IndexError(k)
+    """Interpolated medians (mean of the two middle values for an even count)."""
+    sums = dict.fromkeys(range(len(cols)))
+    for r in middle_values(df, cols, rows_per_range).collect() if cols else []:
+        sums[r.c] = (sums[r.c] or 0.0) + r.x * r.places
+    return {c: None if sums[i] is None else sums[i] / 2.0 for i, c in enumerate(cols)}
 
 
 def means_and_scales(df: DataFrame, fills: dict[str, float]) -> dict[str, tuple[float, float]]:

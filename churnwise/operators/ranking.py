@@ -85,19 +85,22 @@ def distributed_rank(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     seed: int = 17,
     total: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row in the order ``keys``.
 
     ``keys`` is a list of ``(column, ascending)``; the order must be total.
     With ``total_col`` the row count is added as well; pass ``total`` when the
-    row count is already known.
+    row count is already known. The order is measured on ``source``, a frame with
+    the same rows that is cheaper to read than ``df``.
     """
-    total = df.count() if total is None else total
+    source = df if source is None else source
+    total = source.count() if total is None else total
     ranges = max(1, min(MAX_RANGES, math.ceil(total / rows_per_range)))
-    bounds = range_boundaries(df, keys, ranges, seed=seed, total=total)
+    bounds = range_boundaries(source, keys, ranges, seed=seed, total=total)
     bucket = _bucket_expr(keys, bounds, 0, len(bounds)) if bounds else F.lit(0)
     ranged = df.withColumn("_range", bucket)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = source.groupBy(bucket.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
@@ -133,10 +136,11 @@ def distributed_ntile(
     out_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     total: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``NTILE(tiles) OVER (ORDER BY keys)`` computed range by range."""
     ranked = distributed_rank(
-        df, keys, rank_col="_pos", total_col="_n", rows_per_range=rows_per_range, total=total
+        df, keys, rank_col="_pos", total_col="_n", rows_per_range=rows_per_range, total=total, source=source
     )
     return ranked.withColumn(out_col, tile_of_rank(F.col("_pos"), F.col("_n"), tiles)).drop(
         "_pos", "_n"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
-from churnwise.ml import preprocess, split
+from churnwise.ml import preprocess, split, stats
 from churnwise.plans import features, profiles
 
 
@@ -87,8 +87,9 @@ def run_class_weights(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
 
 
 def run_impute_median(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    fit = ModelingData(spark, source_dir, as_of).fit
-    rows = [(c, fit.fill_values[c], fit.fill_values[c] is None) for c in fit.numeric]
+    train = ModelingData(spark, source_dir, as_of).train_rows.select(*features.TRAINING_COLUMNS)
+    medians = stats.exact_medians(train, preprocess.numeric_columns(train))
+    rows = [(c, v, v is None) for c, v in medians.items()]
     return spark.createDataFrame(rows, "column_name string, fill_value double, dropped boolean")
 
 
@@ -102,21 +103,20 @@ def run_impute_median_approx(spark: SparkSession, source_dir: str, as_of: str =
 
 
 def run_standardize(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    fit = ModelingData(spark, source_dir, as_of).fit
+    train = ModelingData(spark, source_dir, as_of).train_rows.select(*features.TRAINING_COLUMNS)
+    fit = preprocess.fit_preprocessing(train, categorical=[])
     rows = [(c, *fit.scaling[c]) for c in fit.kept_numeric]
     return spark.createDataFrame(rows, "column_name string, mean double, scale double")
 
 
 def run_impute_mode(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    fit = ModelingData(spark, source_dir, as_of).fit
-    rows = [(c, fit.modes.get(c)) for c in fit.categorical]
-    return spark.createDataFrame(rows, "column_name string, fill_value string")
+    return stats.modes(ModelingData(spark, source_dir, as_of).train_rows, preprocess.CATEGORICAL_COLUMNS)
 
 
 def run_one_hot_encode(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
-    fit = ModelingData(spark, source_dir, as_of).fit
-    rows = [(c, v, i) for c in fit.categorical for i, v in enumerate(fit.categories[c])]
-    return spark.createDataFrame(rows, "column_name string, category string, slot int")
+    train = ModelingData(spark, source_dir, as_of).train_rows
+    modes = stats.modes(train, preprocess.CATEGORICAL_COLUMNS).collect()
+    return stats.categories(train, {r.column_name: r.fill_value for r in modes})
 
 
 def run_design_matrix(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):

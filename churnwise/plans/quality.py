@@ -215,44 +215,30 @@ _TX_REQUIRED = [
 ]
 
 
-def quarantine_transactions(
+def check_transactions(
     transactions: DataFrame,
     customers: DataFrame,
     subscriptions: DataFrame,
     products: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Split distinct transaction rows into accepted rows and rejected rows.
+) -> DataFrame:
+    """Distinct transaction rows with ``reasons``, the array of row rules each breaks.
 
-    Returns ``(accepted, rejected)``; ``rejected`` holds each distinct rejected
-    row with ``reasons``, the array of rules it breaks. A transaction id with
-    two different otherwise valid rows is rejected under ``primary_key``.
+    Each foreign key is first reduced to its values without a parent, of which there
+    are few. Rows without a key are spread over all tasks instead of meeting in one.
     """
     spec = TABLES["billing_transactions"]
-    rows = transactions.distinct()
-
-    def parent_flag(df: DataFrame, key: str, child_key: str, flag: str) -> DataFrame:
-        return (
-            df.select(F.col(key).alias(child_key))
-            .where(F.col(child_key).isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
+    flagged = transactions.distinct()
+    orphan = F.lit(False)
+    for parent, key in ((customers, "customer_id"), (subscriptions, "subscription_id"), (products, "product_id")):
+        missing = (
+            transactions.select(key).where(F.col(key).isNotNull()).distinct().join(parent.select(key), key, "left_anti")
         )
-
-    flagged = (
-        rows.join(parent_flag(customers, "customer_id", "customer_id", "_has_c"), "customer_id", "left")
-        .join(
-            parent_flag(subscriptions, "subscription_id", "subscription_id", "_has_s"),
-            "subscription_id",
-            "left",
-        )
-        .join(parent_flag(products, "product_id", "product_id", "_has_p"), "product_id", "left")
-    )
+        no_key = F.concat(F.lit("none "), F.xxhash64(*spec.column_names).cast("string"))
+        flagged = flagged.withColumn("_key", F.coalesce(F.col(key).cast("string"), no_key)).join(
+            missing.select(F.col(key).cast("string").alias("_key"), F.lit(True).alias(f"_no_{key}")), "_key", "left"
+        ).drop("_key")
+        orphan = orphan | F.col(f"_no_{key}").isNotNull()
     not_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _TX_REQUIRED])
-    orphan = (
-        (F.col("customer_id").isNotNull() & F.col("_has_c").isNull())
-        | (F.col("subscription_id").isNotNull() & F.col("_has_s").isNull())
-        | (F.col("product_id").isNotNull() & F.col("_has_p").isNull())
-    )
     too_long = reduce(
         lambda a, b: a | b,
         [
@@ -269,27 +255,29 @@ def quarantine_transactions(
         ),
         lambda r: r.isNotNull(),
     )
-    checked = flagged.withColumn("reasons", reasons).select(*spec.column_names, "reasons")
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    per_id = valid.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
-    valid = valid.join(per_id, "transaction_id").select(*spec.column_names, "_versions")
-    accepted = valid.where(F.col("_versions") == 1).drop("_versions")
-    duplicated = (
-        valid.where(F.col("_versions") > 1)
-        .drop("_versions")
-        .withColumn("reasons", F.array(F.lit("primary_key")))
-    )
-    rejected = checked.where(F.size("reasons") > 0).unionByName(duplicated)
-    return accepted, rejected
+    return flagged.withColumn("reasons", reasons).select(*spec.column_names, "reasons")
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` rows of :func:`check_transactions`.
+
+    ``rejected`` keeps ``reasons``. A transaction id with two different valid rows is
+    rejected under ``primary_key``.
+    """
+    valid = checked.where(F.size("reasons") == 0)
+    repeated = valid.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("transaction_id")
+    accepted = valid.join(repeated, "transaction_id", "left_anti").drop("reasons")
+    copies = valid.join(repeated, "transaction_id", "left_semi").withColumn("reasons", F.array(F.lit("primary_key")))
+    return accepted, checked.where(F.size("reasons") > 0).unionByName(copies)
 
 
 def run_quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write accepted and quarantined transactions; return (transaction_id, rule)."""
     t = DomainTables(spark, source_dir)
-    accepted, rejected = quarantine_transactions(
-        t.transactions, t.customers, t.subscriptions, t.products
-    )
+    checked = check_transactions(t.transactions, t.customers, t.subscriptions, t.products)
     base = run_path(spark, "transactions_load", dataset_tag(source_dir))
+    checked.write.mode("overwrite").parquet(f"{base}/checked")
+    accepted, rejected = split_checked(spark.read.parquet(f"{base}/checked"))
     accepted.write.mode("overwrite").parquet(f"{base}/accepted")
     rejected.write.mode("overwrite").parquet(f"{base}/quarantine")
     return (

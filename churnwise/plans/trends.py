@@ -7,10 +7,10 @@ then minutes, descending); frames count rows, not days. For the row at position
 change, the sample deviation of ``i..i+29`` and the ratio of weekend to weekday
 minutes over ``i..i+29``.
 
-All measures share one window specification, so Spark sorts each customer's
-rows once. Means are exact decimal sums over counts. A customer with a very
-large number of recent rows is cut into blocks with a halo of the next 29 rows,
-which keeps every frame exact without sorting the whole customer in one task.
+All measures share one window, so Spark sorts each customer's rows once. Means are
+exact decimal sums over counts. One task sorts a customer's rows, whose number is
+bounded however often the customer reports: minutes have two decimals, so a day has
+at most as many distinct rows as it has hundredths of a minute.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from churnwise import DEFAULT_AS_OF
 from churnwise.functions import as_of_timestamp, is_weekend, safe_ratio
 from churnwise.functions.dates import as_of_date
-from churnwise.operators.rolling import DEFAULT_BLOCK_ROWS, with_row_blocks
 from churnwise.plans.segments import customer_metrics
 from churnwise.sources.tables import DomainTables
 
@@ -50,63 +49,34 @@ def _frame_mean(x, frame):
     return safe_ratio(F.sum(x).over(frame), F.count(x).over(frame))
 
 
-NEWEST_FIRST = [("usage_date", False), ("daily_usage_minutes", False)]
-# Frames look at most this many rows past the current one.
-REACH = 29
-
-
-def _positioned_trends(
-    usage: DataFrame, as_of: str, days: int, block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
-    rows = recent_distinct_usage(usage, as_of, days)
-    blocked, keys = with_row_blocks(rows, "customer_id", NEWEST_FIRST, REACH, block_rows)
+def _positioned_trends(usage: DataFrame, as_of: str, days: int) -> DataFrame:
     x = F.col("daily_usage_minutes")
-    w = Window.partitionBy(*keys).orderBy("_pos")
-    recent = _frame_mean(x, w.rowsBetween(0, 6))
-    prev = _frame_mean(x, w.rowsBetween(7, 13))
+    w = Window.partitionBy("customer_id").orderBy(F.desc("usage_date"), F.desc("daily_usage_minutes"))
     w30 = w.rowsBetween(0, 29)
     weekend = F.sum(F.when(is_weekend("usage_date"), x).otherwise(F.lit(0))).over(w30)
     weekday = F.sum(F.when(~is_weekend("usage_date"), x).otherwise(F.lit(0))).over(w30)
-    out = blocked.select(
-        "customer_id",
-        "usage_date",
-        "daily_usage_minutes",
-        "_pos",
-        "_halo",
-        recent.alias("recent_7day_avg_usage"),
-        prev.alias("prev_7day_avg_usage"),
+    out = recent_distinct_usage(usage, as_of, days).select(
+        "*",
+        F.row_number().over(w).alias("_row"),
+        _frame_mean(x, w.rowsBetween(0, 6)).alias("recent_7day_avg_usage"),
+        _frame_mean(x, w.rowsBetween(7, 13)).alias("prev_7day_avg_usage"),
         F.stddev_samp(x.cast("double")).over(w30).alias("recent_usage_variability"),
         safe_ratio(weekend, weekday).alias("weekend_weekday_ratio"),
     )
     change = F.try_divide(
         F.col("recent_7day_avg_usage") - F.col("prev_7day_avg_usage"), F.col("prev_7day_avg_usage")
     ) * F.lit(100.0)
-    return out.where(~F.col("_halo")).withColumn("usage_percent_change", change)
+    return out.withColumn("usage_percent_change", change)
 
 
-def usage_trends(
-    usage: DataFrame,
-    as_of: str = DEFAULT_AS_OF,
-    days: int = 30,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """One row per distinct recent (customer, date, minutes) with rolling measures.
-
-    A customer with more than ``block_rows`` recent rows is split into blocks
-    (see :mod:`churnwise.operators.rolling`), so no task sorts all its rows.
-    """
-    return _positioned_trends(usage, as_of, days, block_rows).select(*TREND_COLUMNS)
+def usage_trends(usage: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """One row per distinct recent (customer, date, minutes) with rolling measures."""
+    return _positioned_trends(usage, as_of, days).select(*TREND_COLUMNS)
 
 
-def usage_trend_snapshot(
-    usage: DataFrame,
-    as_of: str = DEFAULT_AS_OF,
-    days: int = 30,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-):
-    """Each customer's newest trend row (position 0)."""
-    trends = _positioned_trends(usage, as_of, days, block_rows)
-    return trends.where(F.col("_pos") == 0).select(*TREND_COLUMNS)
+def usage_trend_snapshot(usage: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Each customer's newest trend row."""
+    return _positioned_trends(usage, as_of, days).where("_row = 1").select(*TREND_COLUMNS)
 
 
 def run_usage_trends(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30):

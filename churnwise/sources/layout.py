@@ -3,12 +3,14 @@
 Transactions and usage are written partitioned by calendar month of their date
 (so a date filter prunes whole folders), bucketed by ``customer_id`` (so later
 joins and aggregations by customer read co-located buckets without a shuffle)
-and sorted by date inside each bucket file. Subscriptions are partitioned by
+and sorted by date inside each file. A month of one bucket that holds many rows, as
+that of a dominant customer does, is spread over several files. Subscriptions are partitioned by
 their exact status text. Every input row is written once.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from churnwise.sources.storage import dataset_tag, output_path
 from churnwise.sources.tables import DomainTables
 
 DEFAULT_BUCKETS = 8
+ROWS_PER_FILE = 2_000_000
 
 
 def _write_bucketed(
@@ -29,20 +32,27 @@ def _write_bucketed(
     partition_col: str,
     buckets: int,
     sort_col: str,
-    files_per_bucket: int = 1,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    # Each task holds one slice of one bucket, so it writes one file per month;
-    # a bucket dominated by one customer is split over ``files_per_bucket`` tasks.
-    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
-    piece = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+    # Rows per month and bucket decide how many files each is dealt to; the table of
+    # them has one row per month and bucket.
+    dealt = df.withColumn("_bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)))
+    cells = dealt.groupBy(F.col(partition_col).alias("_month"), F.col("_bucket").alias("_cell")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    writers = max(buckets, math.ceil(df.count() / rows_per_file))
+    here = F.col(partition_col).eqNullSafe(F.col("_month")) & (F.col("_bucket") == F.col("_cell"))
+    piece = F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / rows_per_file))
     (
-        df.repartition(buckets * files_per_bucket, bucket, piece)
+        dealt.join(F.broadcast(cells), here)
+        .repartition(writers, partition_col, "_bucket", piece)
+        .select(*df.columns)
         .write.mode("overwrite")
         .partitionBy(partition_col)
         .bucketBy(buckets, "customer_id")
-        .sortBy("customer_id", sort_col)
+        .sortBy(sort_col)
         .option("path", path)
         .saveAsTable(f"`{database}`.`{name}`")
     )
@@ -63,7 +73,7 @@ def write_layout(
     target_dir: str,
     database: str = "churnwise_layout",
     buckets: int = DEFAULT_BUCKETS,
-    files_per_bucket: int = 1,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite transactions, usage and subscriptions; return rows per partition."""
     tx = tables.transactions.withColumn(
@@ -72,11 +82,11 @@ def write_layout(
     usage = tables.product_usage.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
     _write_bucketed(
         tx, spark, database, "billing_transactions", f"{target_dir}/billing_transactions",
-        "transaction_month", buckets, "transaction_date", files_per_bucket,
+        "transaction_month", buckets, "transaction_date", rows_per_file,
     )
     _write_bucketed(
         usage, spark, database, "product_usage", f"{target_dir}/product_usage",
-        "usage_month", buckets, "usage_date", files_per_bucket,
+        "usage_month", buckets, "usage_date", rows_per_file,
     )
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`subscriptions`")
     (

@@ -145,11 +145,8 @@ def test_repeated_usage_row_changes_no_trend(g, spark):
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_blocked_trends_equal_the_plain_window(g):
-    plain = trends.usage_trends(g["usage"], AS_OF)
-    blocked = trends.usage_trends(g["usage"], AS_OF, block_rows=4)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
-    snap = trends.usage_trend_snapshot(g["usage"], AS_OF, block_rows=4).collect()
+def test_trend_snapshot_is_the_newest_row(g):
+    snap = trends.usage_trend_snapshot(g["usage"], AS_OF).collect()
     assert [(r.customer_id, r.usage_date.isoformat()) for r in snap] == [(1, "2024-06-30")]
 
 

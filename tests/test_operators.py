@@ -58,12 +58,19 @@ def test_exact_medians(spark):
     b = [float(v) for v in rng.normal(size=1000)]  # even count
     rows = [(a[i], b[i] if i < 1000 else None, None) for i in range(1001)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = stats.exact_medians(df, ["a", "b", "c"], max_inside=64)
+    got = stats.exact_medians(df, ["a", "b", "c"], rows_per_range=64)
     assert got["a"] == pytest.approx(float(np.median(a)))
     assert got["b"] == pytest.approx(float(np.median(b)))
     assert got["c"] is None
 
 
+@pytest.mark.parametrize("n", [10, 5_000])
+def test_medians_bring_two_values_a_column_to_the_driver(spark, n):
+    df = spark.range(n).selectExpr("id AS a", "id * 7 % 1009 AS b", "CAST(NULL AS INT) AS c")
+    rows = stats.middle_values(df, ["a", "b", "c"], rows_per_range=500).collect()
+    assert len(rows) <= 4 and {r.c for r in rows} == {0, 1}
+
+
 def test_fill_and_scale_small_case(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     fill = stats.exact_medians(df, ["x"])["x"]

@@ -47,3 +47,14 @@ def test_quartiles_do_not_rank_in_one_partition(spark, sf001, capsys):
     plan = _plan(ranked, capsys)
     # Rows are ranked inside their range; only the one-row-per-range offsets are unpartitioned.
     assert "row_number() windowspecdefinition(_range" in plan
+
+
+def test_quartiles_read_the_measures_once_each(spark, sf001, capsys):
+    plan = _plan(segments.run_customer_quartiles(spark, sf001), capsys)
+    # One read for the rows and one per quartile for its ranges.
+    assert plan.count("- InMemoryTableScan (") == 4
+
+
+def test_trends_sort_once(spark, sf001, capsys):
+    plan = _plan(trends.run_usage_trends(spark, sf001), capsys)
+    assert plan.count("- Window (") == plan.count("- Sort (") == 1

@@ -107,14 +107,8 @@ def test_approximate_medians_are_within_one_percent(spark, sf001):
         assert _rank_ok(values, approx[c], 0.5, 0.01)
 
 
-def test_skew_paths_equal_the_default_paths_on_real_data(spark, sf001):
+def test_many_ranges_rank_real_data_as_one_does(spark, sf001):
     from churnwise.operators.ranking import distributed_ntile
-    from churnwise.plans import trends
-
-    usage = DomainTables(spark, sf001).product_usage
-    plain = trends.usage_trends(usage, days=400)
-    blocked = trends.usage_trends(usage, days=400, block_rows=7)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
 
     t = DomainTables(spark, sf001)
     metrics = segments.customer_metrics(t.customers, t.transactions, t.product_usage, t.support_tickets)

@@ -48,10 +48,19 @@ def test_report_shape(report):
 
 def test_quarantine(spark, source):
     t = DomainTables(spark, source)
-    accepted, rejected = quality.quarantine_transactions(t.transactions, t.customers, t.subscriptions, t.products)
+    # A second valid row under id 2000, and one that names a product nobody sells.
+    good = t.transactions.where("transaction_id = 1000").limit(1).withColumn("transaction_id", F.lit(2000).cast("bigint"))
+    other = good.withColumn("amount", F.lit("11.00").cast("decimal(10,2)"))
+    unsold = good.withColumns({"transaction_id": F.lit(2001).cast("bigint"), "product_id": F.lit(5).cast("bigint")})
+    rows = t.transactions.unionByName(good).unionByName(other).unionByName(unsold)
+    checked = quality.check_transactions(rows, t.customers, t.subscriptions, t.products)
+    accepted, rejected = quality.split_checked(checked)
     assert sorted(r.transaction_id for r in accepted.collect()) == [1000]
-    reasons = {(r.transaction_id, tuple(r.reasons)) for r in rejected.collect()}
-    assert reasons == {(1001, ("not_null",)), (1002, ("foreign_key",)), (1003, ("max_length",))}
+    reasons = sorted((r.transaction_id, *r.reasons) for r in rejected.collect())
+    assert reasons == [
+        (1001, "not_null"), (1002, "foreign_key"), (1003, "max_length"),
+        (2000, "primary_key"), (2000, "primary_key"), (2001, "foreign_key"),
+    ]
 
 
 def test_load_keeps_every_row(spark, source, scratch):
@@ -106,3 +115,19 @@ def test_bucketed_layout_serves_per_customer_aggregation_without_shuffle(spark,
     per_customer.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert sorted(r.customer_id for r in per_customer.collect()) == [1, 2]
+
+
+def test_layout_splits_a_hot_customer_and_sorts_files_by_date(spark, source, scratch, monkeypatch):
+    tables = DomainTables(spark, source)
+    one = tables.product_usage.where("usage_id = 1")
+    days = F.expr("date_add(DATE'2021-01-01', CAST(pmod(hash(id), 28) AS INT))")
+    hot = spark.range(2000).crossJoin(one).withColumns({"usage_id": F.col("id"), "usage_date": days}).drop("id")
+    monkeypatch.setattr(DomainTables, "product_usage", hot)
+    folder = str(scratch / "layout3")
+    layout.write_layout(spark, tables, folder, "planted_layout3", 2, rows_per_file=100).collect()
+    files = {}
+    # One task reads each file whole, so rows come in the order in which they lie there.
+    for r in spark.read.parquet(f"{folder}/product_usage").select(F.input_file_name().alias("f"), "usage_date").collect():
+        files.setdefault(r.f, []).append(r.usage_date)
+    assert len(files) > 5 and sum(map(len, files.values())) == 2000
+    assert all(dates == sorted(dates) for dates in files.values())
