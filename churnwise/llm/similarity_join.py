@@ -34,7 +34,9 @@ TOKENS = 64
 BRANCHES = 2.0
 # Estimates from the tokens err by 0.05 (one standard deviation) at 0.8.
 SLACK = 0.2
-BUCKET = 256
+# Rows compared in full by their tokens, and by their whole shingle sets.
+BUCKET = 1024
+BLOCK = 256
 MAX_DEPTH = 12
 
 
@@ -163,8 +165,8 @@ def _compare(members: DataFrame) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            for low in range(0, batch.num_rows, 8 * BUCKET):
-                held.append(batch.slice(low, 8 * BUCKET))
+            for low in range(0, batch.num_rows, 2 * BUCKET):
+                held.append(batch.slice(low, 2 * BUCKET))
                 table = pa.Table.from_batches(held)
                 if last := _last_group(table):
                     yield pairs(table.slice(0, last))
@@ -192,7 +194,7 @@ def _connect(sets: DataFrame) -> DataFrame:
     links = []
     for _ in range(MAX_DEPTH):
         paths = stored(_follow(active))
-        counts = stored(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         block = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("n") / BUCKET)).alias("block")
         members = paths.join(counts, "path").join(sets, "node").select("path", block, "n", "node", "marks")
         roots = stored(_compare(members))
@@ -245,7 +247,7 @@ def _exact_links(table: pa.Table) -> pa.Table:
 
 def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """(node, root, n_links) per block pair for the groups (node, component, doc_id)."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("blocks"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     wanted = groups.join(sizes, "component").select(
         F.col("doc_id").alias("_id"), F.col("node").alias("_node"), "component", "blocks"
     )
