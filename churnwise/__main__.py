@@ -11,11 +11,15 @@ import inspect
 
 from churnwise.plans import (
     adhoc,
+    adoption,
     churn_models,
     churn_rates,
     cohorts,
     features,
+    lifetimes,
     modeling,
+    movements,
+    payments,
     profiles,
     quality,
     scoring,
@@ -49,6 +53,12 @@ JOBS = {
     "churn_rate_by_segment": churn_rates.run_churn_rate_by_segment,
     "cohort_retention": cohorts.run_cohort_retention,
     "plan_change_flows": cohorts.run_plan_change_flows,
+    "subscription_survival": lifetimes.run_subscription_survival,
+    "customer_lifetime_value": lifetimes.run_customer_lifetime_value,
+    "payment_failure_episodes": payments.run_payment_failure_episodes,
+    "feature_retention": adoption.run_feature_retention,
+    "revenue_movements": movements.run_revenue_movements,
+    "segment_transitions": movements.run_segment_transitions,
     "constraint_audit": quality.run_constraint_audit,
     "quarantine_invalid_rows": quality.run_quarantine_invalid_rows,
     "load_domain_tables": loader.run_load_domain_tables,

@@ -44,3 +44,20 @@ def completed_years(start: Column | str, end: Column | str) -> Column:
 def is_weekend(day: Column | str) -> Column:
     """True on Saturday and Sunday."""
     return F.weekday(day) >= 5
+
+
+def month_index(ts: Column | str) -> Column:
+    """Months since year 0 of the calendar month that ``ts`` falls in."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def month_of(index: Column | str) -> Column:
+    """First day of the month with this :func:`month_index`."""
+    index = F.col(index) if isinstance(index, str) else index
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
+
+
+def next_month_start(ts: Column | str) -> Column:
+    """:func:`month_index` of the first month whose start is at or after ``ts``."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return month_index(ts) + (ts > F.date_trunc("month", ts)).cast("int")

@@ -19,24 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
-from churnwise.functions.dates import as_of_date
+from churnwise.functions.dates import as_of_date, month_index
 from churnwise.sources.tables import DomainTables
 
 
-def _month_index(ts) -> F.Column:
-    """Months since year 0 of the timestamp's calendar month."""
-    return F.year(ts) * 12 + F.month(ts) - 1
-
-
 def cohort_retention(
     customers: DataFrame, subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Per join-month cohort and month offset: cohort size, retained customers and rate."""
     today = as_of_date(as_of).cast("timestamp_ntz")
     people = customers.where(F.col("join_date").isNotNull()).select(
-        "customer_id", _month_index(F.col("join_date")).alias("_cohort")
+        "customer_id", month_index(F.col("join_date")).alias("_cohort")
     ).dropDuplicates(["customer_id"])
-    last_offset = _month_index(today) - F.col("_cohort") - 1
+    last_offset = month_index(today) - F.col("_cohort") - 1
     sizes = people.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
     grid = sizes.where(last_offset >= 0).select(
         "_cohort", "cohort_customers", F.explode(F.sequence(F.lit(0), last_offset)).alias("k")
@@ -45,10 +40,10 @@ def cohort_retention(
     words = max(1, ((longest or 0) + 64) // 64)
     # Offset k is checked at the start of month cohort + k + 1.
     subs = subscriptions.select("customer_id", "start_date", "end_date").join(people, "customer_id")
-    start_idx = _month_index(F.col("start_date"))
+    start_idx = month_index(F.col("start_date"))
     starts_on_month = F.col("start_date") == F.date_trunc("month", F.col("start_date"))
     first = F.when(starts_on_month, start_idx - 1).otherwise(start_idx) - F.col("_cohort")
-    end_idx = _month_index(F.col("end_date"))
+    end_idx = month_index(F.col("end_date"))
     ends_on_month = F.col("end_date") == F.date_trunc("month", F.col("end_date"))
     last = F.when(F.col("end_date").isNull(), last_offset).otherwise(
         F.when(ends_on_month, end_idx - 2).otherwise(end_idx - 1) - F.col("_cohort")
