@@ -6,11 +6,16 @@ which can't make two of them equal. Names, mail addresses and access keys are wr
 anew from a hash; before any text is changed the surrogates of all entities are
 checked, and a clash leads to another version with longer words. Mail addresses and
 names that differ only in case are one entity.
+
+A name is found behind a title; all its other mentions in the same text are then
+replaced alike. Names that never follow a title in their text stay, as do phone
+numbers that show neither a country code, a leading zero nor the 3-3-4 grouping.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +24,43 @@ from churnwise.llm.workspace import documents, stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
-PART = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
+PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:\p{Lu}[\p{Ll}\p{M}]+)*(?:-\p{Lu}[\p{Ll}\p{M}]+)*"
+# Initials and particles between the parts of a name; they stay.
+BETWEEN = r"(?:(?:\p{Lu}\.|von|van|vom|zu|de|del|der|den|des|da|di|du|la|le|el|al|bin|ibn) )*"
+MAIL = r"[\p{L}\p{N}._%+-]"
+HEX = "[0-9A-Fa-f]{1,4}"
+# Digits of a phone number, each behind at most one separator.
+DIGIT = r"(?:[ ./-]?\(?\d\)?)"
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+PHONES = [
+    r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    rf"(?<![\w.])\+[1-9]{DIGIT}{{6,15}}",
+    rf"(?<![\w.+/-])00[1-9]{DIGIT}{{8,14}}",
+    r"(?<![\w.+/-])0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})",
+    r"(?<![\w.+/-])(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])(?:\d{6,8}|\d{3,4}[ -]\d{3,4}|\d{3}(?:[ -]\d\d){2})",
+]
+# Countries by the length of their account numbers.
+IBANS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(
+    rf"(?:{countries})\d\d(?:[ -]?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f"[ -]?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    for n, countries in IBANS.items()
+)
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    # Starts where a run of letters does or the last match ended, so that no word is tried at each letter.
+    "email": rf"(?:(?<!{MAIL})|\G){MAIL}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d|::[Ff])(?:(?:{HEX}:){{7}}{HEX}"
+    rf"|(?:[0-9A-Fa-f]{{4}}(?::{HEX}){{0,6}}::|::[Ff]{{4}}:|64:[Ff]{{2}}9[Bb]::)(?:{HEX}(?::{HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.\d)",
+    "iban": rf"(?<![\p{{L}}\p{{N}}])(?=[A-Z]{{2}}\d\d)(?:{IBAN})(?![\p{{L}}\p{{N}}])",
+    "phone": rf"(?=[+(\d])(?:{'|'.join(PHONES)})(?!\w)",
     "number": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)|(?<![\w.])\d{3}-\d{2}-\d{4}(?!\w)",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {PART}(?: {PART})?",
+    "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {BETWEEN}{PART}(?: {BETWEEN}{PART}){{0,3}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -50,11 +84,11 @@ def _permuted(key: str, left: Column, right: Column, left_size: Column, right_si
     return F.struct(three.alias("left"), two.alias("right"))
 
 
-def _digits(key: str, entity: Column) -> Column:
-    """Other digits in the same format; a country code stays."""
-    prefix = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
+def _digits(key: str, entity: Column, fixed: str = "^$") -> Column:
+    """Other digits in the same format; a beginning that matches ``fixed`` stays."""
+    prefix = F.regexp_extract(entity, fixed, 0)
     body = F.substring(entity, F.length(prefix) + 1, F.length(entity))
-    shape = F.concat(prefix, F.regexp_replace(body, r"\d", "9"))
+    shape = F.concat(prefix, F.regexp_replace(F.regexp_replace(body, r"\d", "9"), "[A-Z]", "A"))
     digits = F.regexp_replace(body, r"\D", "")
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -74,6 +108,33 @@ def _digits(key: str, entity: Column) -> Column:
     return F.concat(prefix, filled["out"])
 
 
+def _phone(key: str, entity: Column) -> Column:
+    """A country code or leading zero stays, but for the 3-3-4 grouping, where any digit can come first."""
+    return _digits(key, entity, rf"^(?:{COUNTRY_CODE}|(?!\(?\d{{2,4}}\)?[ .-]?\d{{3}}[ .-]\d{{4}}$)\(?0)")
+
+
+def _iban(key: str, entity: Column) -> Column:
+    """The country stays. Letters are shifted by a hash of the new digits, which can be undone."""
+    made = _digits(key, entity, "^[A-Z]{2}")
+    shift = F.pmod(_hash(f"{key}l", F.regexp_replace(made, r"\D", "")), F.lit(25)).cast("int")
+    shifted = F.substring(F.lit(ascii_uppercase * 2), shift + 2, F.lit(26))
+    return F.concat(F.substring(made, 1, 2), F.call_function("translate", F.substring(made, 3, 40), F.lit(ascii_uppercase), shifted))
+
+
+def _eight_groups(entity: Column) -> Column:
+    """An IPv6 address in its one full spelling."""
+    groups = lambda text: F.transform(F.array_remove(F.split(text, ":"), ""), lambda g: F.lpad(g, 4, "0"))
+    left = groups(F.substring_index(F.lower(entity), "::", 1))
+    right = F.when(entity.contains("::"), groups(F.substring_index(F.lower(entity), "::", -1))).otherwise(F.array().cast("array<string>"))
+    return F.array_join(F.concat(left, F.array_repeat(F.lit("0000"), 8 - F.size(left) - F.size(right)), right), ":")
+
+
+def _address_v6(key: str, entity: Column) -> Column:
+    """An address in the range kept for examples."""
+    hashed = F.sha2(F.concat(F.lit(key), _eight_groups(entity)), 256)
+    return F.concat_ws(":", F.lit("2001:db8"), *(F.substring(hashed, 4 * i + 1, 4) for i in range(6)))
+
+
 def _address(key: str, entity: Column) -> Column:
     """Another IPv4 address."""
     parts = F.transform(F.split(entity, r"\."), lambda p: p.cast("long"))
@@ -83,14 +144,14 @@ def _address(key: str, entity: Column) -> Column:
     return F.concat_ws(".", *split(new["left"]), *split(new["right"]))
 
 
-def _word(key: str, word: Column, ending: str, syllables: int) -> Column:
+def _word(key: str, word: Column, ending: Column, syllables: int) -> Column:
     """A made-up capitalised word from a hash of ``word``, in its script."""
     hashed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lower(word)), 256)
     letters = [
         F.translate(F.substring(hashed, i, 1), "0123456789abcdef", VOWELS if i % 2 == 0 else CONSONANTS)
         for i in range(1, 2 * syllables + 1)
     ]
-    plain = F.initcap(F.concat(*letters, F.lit(ending)))
+    plain = F.initcap(F.concat(*letters, ending))
     return F.when(word.rlike(r"\p{IsCyrillic}"), F.translate(plain, LATIN, CYRILLIC)).otherwise(plain)
 
 
@@ -98,13 +159,16 @@ def _name(key: str, entity: Column, syllables: int) -> Column:
     """The title stays and tells the gender; each part of the name is replaced by itself."""
     title = F.regexp_extract(entity, r"^\S+ ", 0)
     parts = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
+    given = F.when(title.rlike(f"^(?:{FEMALE})"), "na").otherwise("n")
 
-    def named(part: Column, ending: str) -> Column:
+    def named(part: Column, ending: Column) -> Column:
         return F.array_join(F.transform(F.split(part, "-"), lambda word: _word(key, word, ending, syllables)), "-")
 
-    first, last = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
-    given = F.when(title.rlike(f"^(?:{FEMALE})"), named(first, "na")).otherwise(named(first, "n"))
-    return F.concat(title, F.when(last.isNull(), named(first, "s")).otherwise(F.concat_ws(" ", given, named(last, "s"))))
+    def replaced(part: Column, i: Column) -> Column:
+        ending = F.when(i == F.size(parts) - 1, "s").otherwise(given)
+        return F.when(part.rlike(f"^{PART}$"), named(part, ending)).otherwise(part)
+
+    return F.concat(title, F.array_join(F.transform(parts, replaced), " "))
 
 
 def _email(key: str, entity: Column, syllables: int) -> Column:
@@ -113,9 +177,9 @@ def _email(key: str, entity: Column, syllables: int) -> Column:
     number = F.regexp_extract(entity, r"\d+(?=@)", 0)
     end = F.when(number != "", F.concat(F.lit("."), F.lpad(F.pmod(_hash(f"{key}n", entity), F.lit(10**9)).cast("string"), F.length(number), "0")))
     return F.concat(
-        F.lower(_word(key, entity, "", syllables)),
+        F.lower(_word(key, entity, F.lit(""), syllables)),
         F.lit("."),
-        F.lower(_word(f"{key}2", entity, "", syllables)),
+        F.lower(_word(f"{key}2", entity, F.lit(""), syllables)),
         F.coalesce(end, F.lit("")),
         F.lit("@example.com"),
     )
@@ -140,11 +204,11 @@ def kind_of(entity: Column) -> Column:
 def surrogate(key: str, version: int, entity: Column, kind: Column) -> Column:
     """The surrogate of ``entity``; words get longer with the version, so clashes end."""
     written = {"email": _email, "name": _name}
-    permuted = {"ip": _address, "phone": _digits, "number": _digits, "secret": _secret}
+    other = {"ip": _address, "ipv6": _address_v6, "iban": _iban, "phone": _phone, "number": _digits, "secret": _secret}
     own = f"{key}|{version}"
     return F.coalesce(
         *(F.when(kind == k, make(f"{own}|{k}", entity, SYLLABLES + version)) for k, make in written.items()),
-        *(F.when(kind == k, make(f"{own}|{k}", entity)) for k, make in permuted.items()),
+        *(F.when(kind == k, make(f"{own}|{k}", entity)) for k, make in other.items()),
     )
 
 
@@ -152,7 +216,11 @@ def first_version(docs: DataFrame, key: str) -> int:
     """The first version under which no two entities share a surrogate and none is its own."""
     entities = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ANY), 0)).alias("entity")).distinct()
     entities = stored(entities.withColumn("kind", kind_of(F.col("entity"))))
-    same = F.when(F.col("kind").isin("email", "name"), F.lower("entity")).otherwise(F.col("entity"))
+    same = (
+        F.when(F.col("kind").isin("email", "name"), F.lower("entity"))
+        .when(F.col("kind") == "ipv6", _eight_groups(F.col("entity")))
+        .otherwise(F.col("entity"))
+    )
     version = 0
     while True:
         made = entities.select(same.alias("entity"), surrogate(key, version, F.col("entity"), F.col("kind")).alias("made"))
@@ -162,19 +230,46 @@ def first_version(docs: DataFrame, key: str) -> int:
         version += 1
 
 
+def _named_words(found: Column, made: Column) -> Column:
+    """(word, new) for each word of the names among ``found``, titles left out."""
+    words = lambda name: F.slice(F.split(name, "[ -]"), 2, 99)
+    names = F.filter(F.arrays_zip(found.alias("old"), made.alias("new")), lambda e: kind_of(e["old"]) == "name")
+    pairs = F.flatten(F.transform(names, lambda e: F.arrays_zip(words(e["old"]).alias("word"), words(e["new"]).alias("new"))))
+    return F.filter(pairs, lambda p: p["word"].rlike(f"^{PART}$"))
+
+
+def _mentions(words: Column) -> Column:
+    """Pattern of private data and of the given words, alone or in a row, also in capitals."""
+    word = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|"), F.lit(")"))
+    return F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}])"), word, F.lit("(?:[ -]"), word, F.lit(r")*(?![\p{L}\p{M}\p{N}])"))
+
+
+def _mentioned(entity: Column, words: Column) -> Column:
+    """``entity`` with each of its words replaced as in the titled name."""
+    new = lambda word: F.get(F.filter(words, lambda w: F.lower(w["word"]) == F.lower(word)), F.lit(0))["new"]
+    return F.array_join(F.transform(F.split(entity, " "), lambda part: F.array_join(F.transform(F.split(part, "-"), new), "-")), " ")
+
+
 def replace(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all private data in ``text`` replaced, and ``n_replaced``.
 
     A null text stays null. Texts without private data stay as they are.
     """
     version = first_version(docs, key)
-    found = F.regexp_extract_all("text", F.lit(ANY), 0)
-    marked = docs.withColumn("_found", found)
     made = F.transform("_found", lambda e: surrogate(key, version, e, kind_of(e)))
-    woven = F.array_join(F.flatten(F.transform(F.arrays_zip(F.split("text", ANY).alias("gap"), made.alias("new")), lambda p: F.array(p["gap"], F.coalesce(p["new"], F.lit(""))))), "")
+    again = F.size("_words") > 0
+    marked = (
+        docs.withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+        .withColumn("_words", F.when(F.size("_found") > 0, _named_words(F.col("_found"), made)))
+        .withColumn("_pattern", F.when(again, _mentions(F.col("_words.word"))).otherwise(ANY))
+        .withColumn("_found", F.when(again, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
+    )
+    new = F.transform("_found", lambda e: F.coalesce(surrogate(key, version, e, kind_of(e)), _mentioned(e, F.col("_words"))))
+    pieces = F.arrays_zip(F.split("text", F.col("_pattern")).alias("gap"), new.alias("new"))
+    woven = F.array_join(F.flatten(F.transform(pieces, lambda p: F.array(p["gap"], F.coalesce(p["new"], F.lit(""))))), "")
     return marked.withColumns(
         {"text": F.when(F.size("_found") > 0, woven).otherwise(F.col("text")), "n_replaced": F.greatest(F.size("_found"), F.lit(0))}
-    ).drop("_found")
+    ).drop("_found", "_words", "_pattern")
 
 
 def secret_key(spark: SparkSession) -> str:

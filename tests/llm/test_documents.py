@@ -152,6 +152,39 @@ def test_surrogates_of_entities_alike(spark):
     assert re.fullmatch(r"Herr [А-я]+ [А-я]+", other) and "Иванов" not in other
 
 
+def test_surrogates_of_numbers_abroad(spark):
+    # Made-up private data.
+    phones = ["+44 20 7946 0958", "+49 30 1234567", "06 12 34 56 78", "+34 912 345 678", "+15551234567", "020 7946 0958", "0612345678"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"]
+    addresses = ["2001:db8:0:0:0:0:0:1", "2001:DB8::1", "fe80::1ff:fe23:4567:890a"]
+    plain = ["01.02.2024 12:30", "x[::2]", "std::map", "12:34:56", "088395838205801"]
+    docs = spark.createDataFrame(list(enumerate(f"At {e}, THEN more" for e in phones + accounts + addresses + plain)), "doc_id long, text string")
+    rows = surrogates.replace(docs, "test key").orderBy("doc_id").collect()
+    new = [re.fullmatch("At (.*), THEN more", r.text)[1] for r in rows]
+    assert [r.n_replaced for r in rows] == [1] * 13 + [0] * 5 and new[13:] == plain
+    shape = lambda text: re.sub("[A-Z]", "A", re.sub(r"\d", "9", text))
+    for old, made in zip(phones + accounts, new):
+        assert made != old and shape(made) == shape(old) and made[:1] == old[:1]
+    assert new[0][:3] == "+44" and new[4][:2] == "+1" and new[7][:2] == "DE" and "WEST" not in new[8]
+    assert new[10] == new[11] != new[12] and not set(new[10:13]) & set(addresses)
+
+
+def test_surrogates_of_later_mentions(spark):
+    # Made-up private data.
+    texts = [
+        "Mrs. Ada Stone came. Ada Stone left; Stone wrote. STONE's stones, Stoneman.",
+        "Ada Stone is not known here.",
+        "O'Brien: Mr. J. Hans-Peter van O'Brien McDonald, Hans McDonald",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = surrogates.replace(docs, "test key").orderBy("doc_id").collect()
+    first, last = re.match(r"Mrs\. (\w+) (\w+) ", rows[0].text).groups()
+    assert rows[0].text == f"Mrs. {first} {last} came. {first} {last} left; {last} wrote. {last}'s stones, Stoneman."
+    assert {first, last}.isdisjoint({"Ada", "Stone"}) and rows[0].n_replaced == 4 and rows[1].text == texts[1]
+    alone, one, two, three, four, five, six = re.fullmatch(r"(\w+): Mr\. J\. (\w+)-(\w+) van (\w+) (\w+), (\w+) (\w+)", rows[2].text).groups()
+    assert (alone, one, four) == (three, five, six) and not re.search("Brien|Hans|Peter|Donald", rows[2].text)
+
+
 def test_fingerprints(odd_docs):
     rows = fingerprints.with_next(fingerprints.fingerprint(odd_docs.where("doc_id < 7"))).orderBy("doc_id").collect()
     assert [r.next_text for r in rows] == [r.text for r in rows[1:]] + [rows[0].text]
