@@ -5,7 +5,7 @@ one wherever it occurs. Numbers and addresses are permuted within their own form
 which can't make two of them equal. Names, mail addresses and access keys are written
 anew from a hash; before any text is changed the surrogates of all entities are
 checked, and a clash leads to another version with longer words. Mail addresses and
-names that differ only in case are one entity.
+names that differ only in case are one entity, as are spellings of one IP address.
 
 A name is found behind a title; all its other mentions in the same text are then
 replaced alike. Names that never follow a title in their text stay, as do phone
@@ -218,6 +218,7 @@ def first_version(docs: DataFrame, key: str) -> int:
     entities = stored(entities.withColumn("kind", kind_of(F.col("entity"))))
     same = (
         F.when(F.col("kind").isin("email", "name"), F.lower("entity"))
+        .when(F.col("kind") == "ip", F.regexp_replace("entity", r"\b0+(?=\d)", ""))
         .when(F.col("kind") == "ipv6", _eight_groups(F.col("entity")))
         .otherwise(F.col("entity"))
     )

@@ -169,6 +169,19 @@ def test_surrogates_of_numbers_abroad(spark):
     assert new[10] == new[11] != new[12] and not set(new[10:13]) & set(addresses)
 
 
+def test_surrogates_of_one_address_in_two_spellings(spark, monkeypatch):
+    # Made-up addresses. A second version would mean that the search never ends.
+    made = surrogates.surrogate
+
+    def first_only(key, version, *entity):
+        assert version == 0
+        return made(key, version, *entity)
+
+    monkeypatch.setattr(surrogates, "surrogate", first_only)
+    docs = spark.createDataFrame([(1, "01.2.3.4 and 1.2.3.4, 10.0.0.1 and 10.00.0.01")], "doc_id long, text string")
+    assert surrogates.first_version(docs, "test key") == 0
+
+
 def test_surrogates_of_later_mentions(spark):
     # Made-up private data.
     texts = [
