@@ -16,30 +16,38 @@ from churnwise.llm.workspace import documents, stored
 K = 5
 # Anchors kept in a fingerprint; the likeness of two errs by about 0.06.
 KEPT = 64
-# Shorter texts have too few words and are read character by character.
-BY_CHARACTER_BELOW = 160
+# Scripts written without spaces, and longer words than this, are read character by character.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+LONGEST_WORD = 40
+# Each character of a long word, or from the first unspaced one on to the next space.
+SINGLE = rf"(?:(?<!\S)(?=\S{{{LONGEST_WORD + 1}}})|(?!^)\G)\S|{UNSPACED}"
 # Ids that lie in one block while texts are put in order.
 BLOCK = 128
 
 
-def units(text: Column, by_character: Column) -> Column:
-    """Hashes of the words of a text, or of its characters."""
-    by_word = F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " ")
-    parts = F.when(by_character, F.split(text, "")).otherwise(by_word)
-    return F.transform(F.array_remove(parts, ""), lambda w: F.xxhash64(w))
+def units(text: Column) -> Column:
+    """Hashes of the words of a text; unspaced runs count as one word a character."""
+    spaced = F.translate(F.regexp_replace(text, SINGLE, " $0 "), "\t\n\x0b\x0c\r", "     ")
+    return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.xxhash64(w))
+
+
+def padded(hashes: Column) -> Column:
+    """``hashes`` between K - 1 zeros on each side, so that short texts have several runs too."""
+    edge = F.array_repeat(F.lit(0).cast("long"), K - 1)
+    return F.when(F.size(hashes) > 0, F.concat(edge, hashes, edge)).otherwise(hashes)
 
 
 def anchors(hashes: Column) -> Column:
-    """Places and hashes of the closed syncmers among ``hashes``; one if there are under K."""
+    """Places and hashes of the closed syncmers among padded ``hashes``."""
 
     def closed(i: Column) -> Column:
         own = [F.get(hashes, i + j) for j in range(K)]
         return F.least(*own) == F.least(own[0], own[-1])
 
     places = F.filter(F.sequence(F.lit(0), F.size(hashes) - K), closed)
-    whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(hashes).alias("hash")))
     found = F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(hashes, i + 1, K)).alias("hash")))
-    return F.when(F.size(hashes) >= K, found).when(F.size(hashes) > 0, whole).otherwise(F.slice(whole, 1, 0))
+    none = F.slice(F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(hashes).alias("hash"))), 1, 0)
+    return F.when(F.size(hashes) >= K, found).otherwise(none)
 
 
 def sketch(found: Column) -> Column:
@@ -59,10 +67,11 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
-def with_sketch(df: DataFrame, text: str, target: str, by_character: Column) -> DataFrame:
+def with_sketch(df: DataFrame, text: str, target: str) -> DataFrame:
     """``df`` with the fingerprint of the column ``text``; each step is computed once."""
     return (
-        df.withColumn("_units", units(F.col(text), by_character))
+        df.withColumn("_units", units(F.col(text)))
+        .withColumn("_units", padded(F.col("_units")))
         .withColumn("_anchors", anchors(F.col("_units")))
         .withColumn(target, sketch(F.col("_anchors")))
         .drop("_units", "_anchors")
@@ -112,7 +121,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 def fingerprint(docs: DataFrame) -> DataFrame:
     """(doc_id, text, sketch) of every document; a null text is empty."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return with_sketch(texts, "text", "sketch", F.length("text") < BY_CHARACTER_BELOW)
+    return with_sketch(texts, "text", "sketch")
 
 
 def run_fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -124,7 +133,7 @@ def run_fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
     pairs = with_next(fingerprint(documents(spark, source))).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    both = with_sketch(pairs.withColumn("edited", edited), "edited", "edited_sketch", F.col("n_chars") < BY_CHARACTER_BELOW)
+    both = with_sketch(pairs.withColumn("edited", edited), "edited", "edited_sketch")
     return both.select(
         "doc_id",
         "n_chars",

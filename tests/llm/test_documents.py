@@ -204,6 +204,21 @@ def test_fingerprints(odd_docs):
     assert rows[0].sketch == rows[1].sketch and rows[3].sketch == rows[4].sketch == []
 
 
+def test_fingerprints_of_unspaced_and_short_texts(spark, tmp_path):
+    # Made-up texts: two long ones without spaces, near copies around 160 characters, a short one.
+    runs = ["".join(chr(start + i * i * 31 % 2003) for i in range(400)) for start in (0x4E00, 0x6000)]
+    words = " ".join(f"w{i * 7919 % 1009:03}" for i in range(33))
+    texts = [runs[0], runs[0][:200] + runs[1][:200], words[:159], words[:161], "one two three four", "one two three five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = fingerprints.run_fingerprint_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert 0.15 < rows[0].near_next < 0.6 and rows[2].near_next > 0.5 and 0 < rows[4].near_next < 1
+    # An edited text has the fingerprint of a document with the same text.
+    edited = texts[3][:81] + texts[4]
+    twin = fingerprints.fingerprint(spark.createDataFrame([(1, edited)], "doc_id long, text string"))
+    assert rows[3].edited_fingerprint == twin.select(fingerprints.as_text(F.col("sketch"))).first()[0]
+
+
 def test_shards(odd_docs):
     table = sharding.lookup_table([f"s{i}" for i in range(10)], 1009)
     assert max(Counter(table).values()) - min(Counter(table).values()) <= 1
