@@ -55,12 +55,13 @@ _POWERS = _Powers()
 
 
 class Spans:
-    """Hashes of spans ``[start, end)`` of one byte array; equal spans hash alike anywhere."""
+    """Hashes of spans ``[start, end)`` of one array of bytes or of 64-bit hashes; equal spans hash alike anywhere."""
 
     def __init__(self, data: np.ndarray) -> None:
         up, self._down = _POWERS.upto(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=self._sums[1:])
+        values = data if data.dtype == np.uint64 else _BYTE_VALUES[data]
+        np.cumsum(values * up[: len(data)], out=self._sums[1:])
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = self._sums[end]
