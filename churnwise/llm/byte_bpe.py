@@ -4,13 +4,14 @@ A text is split into words by pattern. Every task collects the words it hasn't m
 and encodes them together in DuckDB: rows hold the tokens of a word by position, a
 join with the merge table finds the pairs that may be contracted, and each round
 contracts every word's leftmost pair of lowest rank until none is left. Decoding
-puts the bytes of the tokens together by ordered aggregation. The work follows the
+puts the bytes of the tokens together by ordered aggregation. Encoding follows the
 number of different words, which is far below the number of tokens.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,18 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from churnwise.llm.vocabulary import PATTERN, encoder, rank_file, read_ranks
+from churnwise.llm.vocabulary import PATTERN, rank_file, read_ranks
 from churnwise.llm.workspace import documents
 
 # Words a Python process remembers; beyond this it forgets those it hasn't met for longest.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # Words in one query.
 WORDS = 20_000
-# A round contracts one pair a word, so a run of letters as long as this is left to
-# the tokenizer library, which gives the same ids.
+# Bytes from which a word counts as long: it goes through the query for long words, with the same result.
 LONG = 256
-# Bytes of text whose words are looked up together.
+# Bytes of text whose words are looked up together, and tokens that are decoded together.
 TOGETHER = 4 << 20
+DECODED = 500_000
+# White space around a space: only there can a word reach over a space that doesn't begin it.
+WIDE_SPACE = re.compile(r"\s (?:\s|\Z)").search
 
 ENCODE = """
 WITH RECURSIVE state(round, word, place, token, next_token, next_place) AS (
@@ -56,13 +59,40 @@ WITH RECURSIVE state(round, word, place, token, next_token, next_place) AS (
     )
 )
 SELECT list(token ORDER BY place) AS ids
-FROM (SELECT *, max(round) OVER (PARTITION BY word) AS last FROM state)
-WHERE round = last GROUP BY word ORDER BY word
+FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
+GROUP BY word ORDER BY word
+"""
+
+# A long word needs many rounds. So each contracts the lowest pair wherever it stands, in a
+# chain of equal tokens every other one, and changes rows instead of adding new ones. No
+# merge makes a pair of lower rank than its own, so the order of contractions is the same.
+ENCODE_LONG = """
+WITH RECURSIVE state(word, place, token) USING KEY (word, place) AS (
+    SELECT word, place, token FROM bytes
+    UNION
+    SELECT * FROM (
+        WITH live AS (
+            SELECT *, row_number() OVER by_place AS n, lead(token) OVER by_place AS next_token, lead(place) OVER by_place AS next_place
+            FROM recurring.state WHERE token >= 0 AND word IN (SELECT word FROM state)
+            WINDOW by_place AS (PARTITION BY word ORDER BY place)
+        ), lowest AS (
+            SELECT word, n, place, next_place, merged
+            FROM live JOIN merges ON token = left_token AND next_token = right_token
+            QUALIFY merged = min(merged) OVER (PARTITION BY word)
+        ), chains AS (
+            SELECT *, n - row_number() OVER (PARTITION BY word ORDER BY n) AS chain FROM lowest
+        ), chosen AS (
+            SELECT * FROM chains QUALIFY row_number() OVER (PARTITION BY word, chain ORDER BY n) % 2 = 1
+        )
+        SELECT word, place, merged FROM chosen UNION ALL SELECT word, next_place, -1 FROM chosen
+    )
+)
+SELECT list(token ORDER BY place) AS ids FROM state WHERE token >= 0 GROUP BY word ORDER BY word
 """
 
 DECODE = """
-SELECT string_agg(piece, '' ORDER BY place) AS text
-FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
+SELECT word, string_agg(piece, '' ORDER BY place) AS text
+FROM tokens JOIN vocabulary USING (token) GROUP BY word
 """
 
 
@@ -87,7 +117,7 @@ class Memory(dict):
 
 
 class Codec:
-    """Encodes and decodes words with the ranks of one file, remembering both ways."""
+    """Encodes and decodes with the ranks of one file, remembering the words it has encoded."""
 
     def __init__(self, path: str) -> None:
         import duckdb
@@ -95,8 +125,8 @@ class Codec:
 
         self.ranks = ranks = read_ranks(path)
         self.split = regex.compile(PATTERN).findall
-        self.path = path
-        self.ids, self.texts = Memory(), Memory()
+        # Ids of words, and of what stands between two spaces together with the first of them.
+        self.ids, self.behind_space = Memory(), Memory()
         merges = np.array(
             [
                 (ranks[t[:i]], ranks[t[i:]], rank)
@@ -107,9 +137,6 @@ class Codec:
             np.int32,
         ).reshape(-1, 3)
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        # A word starts at tokens that begin with a space.
-        self.opens = np.zeros(max(ranks.values()) + 1, bool)
-        self.opens[[rank for t, rank in ranks.items() if t[:1] == b" "]] = True
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", dict(zip(("left_token", "right_token", "merged"), merges.T)))
         # Latin-1 gives every byte one character.
@@ -122,49 +149,62 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _rows(self, name: str, value: str, data: np.ndarray, sizes: np.ndarray) -> None:
+    def _rows(self, name: str, data: np.ndarray, sizes: np.ndarray) -> None:
         word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._table(name, {"word": word, "place": place.astype(np.int32), value: data})
+        self._table(name, {"word": word, "place": place.astype(np.int32), "token": data})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [self.split(t) for t in texts]
-        new = []
-        for word in self.ids.unknown(set().union(*split)):
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of all ``words``."""
+        short, long = [], []
+        for word in self.ids.unknown(words):
             raw = word.encode()
             if raw in self.ranks:
                 self.ids[word] = np.array([self.ranks[raw]], "<u4").tobytes()
-            elif len(raw) >= LONG:
-                self.ids[word] = np.array(encoder(self.path).encode_ordinary(word), "<u4").tobytes()
             else:
-                new.append((word, raw))
-        for low in range(0, len(new), WORDS):
-            some = new[low : low + WORDS]
+                (long if len(raw) >= LONG else short).append((word, raw))
+        parts = [(ENCODE, short[low : low + WORDS]) for low in range(0, len(short), WORDS)]
+        for query, some in [*parts, *((ENCODE_LONG, [one]) for one in long)]:
             data = np.frombuffer(b"".join(raw for _, raw in some), np.uint8)
-            self._rows("bytes", "token", self.bytes[data], np.array([len(raw) for _, raw in some]))
-            found = self.db.sql(ENCODE).to_arrow_table()["ids"].combine_chunks()
+            self._rows("bytes", self.bytes[data], np.array([len(raw) for _, raw in some]))
+            found = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
             ids, ends = found.values.to_numpy().astype("<u4").tobytes(), found.offsets.to_numpy() * 4
             for (word, _), a, b in zip(some, ends[:-1].tolist(), ends[1:].tolist()):
                 self.ids[word] = ids[a:b]
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text.
+
+        A word begins at every space that no other white space surrounds, so texts are cut
+        at spaces first, and only what hasn't been met is split by pattern.
+        """
+        heads, rests = [], []
+        for text in texts:
+            head, *rest = [text] if WIDE_SPACE(text) else text.split(" ")
+            heads.append(self.split(head))
+            rests.append(rest)
+        new = {part: self.split(f" {part}") for part in self.behind_space.unknown(set().union(*rests))}
+        self._learn(set().union(*heads, *new.values()))
+        for part, words in new.items():
+            self.behind_space[part] = b"".join(map(self.ids.__getitem__, words))
+        return [
+            b"".join([*map(self.ids.__getitem__, head), *map(self.behind_space.__getitem__, rest)])
+            for head, rest in zip(heads, rests)
+        ]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """Bytes of each text from its ids."""
-        split = []
-        for raw in encoded:
-            ends = (np.flatnonzero(self.opens[np.frombuffer(raw, "<u4")]) * 4).tolist()
-            ends = [0, *ends, len(raw)]
-            split.append([raw[a:b] for a, b in zip(ends, ends[1:])])
-        new = self.texts.unknown(set().union(*split) - {b""})
-        self.texts[b""] = b""
-        for low in range(0, len(new), WORDS):
-            some = new[low : low + WORDS]
-            data = np.frombuffer(b"".join(some), "<u4").astype(np.int32)
-            self._rows("tokens", "token", data, np.array([len(x) // 4 for x in some]))
-            for ids, text in zip(some, self.db.sql(DECODE).to_arrow_table()["text"].to_pylist()):
-                self.texts[ids] = text.encode("latin-1")
-        return [b"".join(map(self.texts.__getitem__, words)) for words in split]
+        texts, low = [b""] * len(encoded), 0
+        sizes = np.array([len(ids) // 4 for ids in encoded])
+        ends = np.cumsum(sizes)
+        while low < len(encoded):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] - sizes[low] + DECODED)))
+            tokens = np.frombuffer(b"".join(encoded[low:high]), "<u4").astype(np.int32)
+            self._rows("tokens", tokens, sizes[low:high])
+            for word, text in self.db.sql(DECODE).fetchall():
+                texts[low + word] = text.encode("latin-1")
+            low = high
+        return texts
 
 
 @functools.cache

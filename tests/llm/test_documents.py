@@ -80,6 +80,17 @@ def test_ids_and_round_trip(odd_docs):
         assert bytes(r.decoded).decode() == (r.text or "")
 
 
+def test_ids_of_long_words_and_wide_spaces(spark, no_docs):
+    # Made-up texts: words of thousands of bytes, and white space of all kinds around spaces.
+    chain = ["a" * 3001, "ab" * 700 + "aab" * 99, "".join(chr(0x4E00 + i * i % 997) for i in range(2000)), "=-" * 300]
+    gaps = [f"{a}x{b}{c}y{a}" for a in ("", " ", "  ") for b in (" ", "\n", "\u3000", "\x1c") for c in ("", " ", "  ", " \t", "   ")]
+    docs = spark.createDataFrame(list(enumerate(chain + gaps + [" ", "  ", "   "])), "doc_id long, text string")
+    encode = encoder(rank_file()).encode_ordinary
+    for r in byte_bpe.encode_and_decode(docs.withColumn("ids", F.lit("own"))).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == encode(r.text) and bytes(r.decoded).decode() == r.text
+    assert byte_bpe.encode_and_decode(no_docs).count() == 0
+
+
 def test_packing(odd_docs):
     from tokenizers import Tokenizer
 
