@@ -16,6 +16,7 @@ from churnwise.plans import (
     churn_rates,
     cohorts,
     features,
+    forecast,
     lifetimes,
     modeling,
     movements,
@@ -24,6 +25,7 @@ from churnwise.plans import (
     quality,
     scoring,
     segments,
+    snapshots,
     trends,
 )
 from churnwise.session import build_session
@@ -59,6 +61,10 @@ JOBS = {
     "feature_retention": adoption.run_feature_retention,
     "revenue_movements": movements.run_revenue_movements,
     "segment_transitions": movements.run_segment_transitions,
+    "churn_snapshots": snapshots.run_churn_snapshots,
+    "feature_drift": snapshots.run_feature_drift,
+    "forecast_churn": forecast.run_forecast_churn,
+    "backtest_churn_forecast": forecast.run_backtest_churn_forecast,
     "constraint_audit": quality.run_constraint_audit,
     "quarantine_invalid_rows": quality.run_quarantine_invalid_rows,
     "load_domain_tables": loader.run_load_domain_tables,

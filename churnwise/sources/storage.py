@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
@@ -39,3 +40,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, kind: str, tag: str) -> str:
     """A fresh folder for one run's output, never shared with another run."""
     return output_path(spark, kind, tag, uuid.uuid4().hex)
+
+
+def read_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
