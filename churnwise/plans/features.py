@@ -1,9 +1,7 @@
 """Time and ratio features derived from the churn feature table.
 
-Both transforms add a feature only when all of its input columns are present,
-so they apply to any frame shaped like the feature table. Day counts here are
-floored (minus six hours is -1 day); divisors are bounded below by one with
-:func:`churnwise.functions.floor1`, which keeps nulls null.
+Day counts are floored (minus six hours is -1 day). Divisors are at least one, and
+nulls stay null.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import DEFAULT_AS_OF
-from churnwise.functions import as_of_timestamp, floor1, floored_days
+from churnwise.functions import as_of_timestamp, floor1, floored_days, is_weekend
 from churnwise.plans import profiles
 
 TIME_FEATURE_COLUMNS = [
@@ -81,79 +79,49 @@ TRAINING_COLUMNS = [
 ]
 
 
-def _has(df: DataFrame, *cols: str) -> bool:
-    return all(c in df.columns for c in cols)
-
-
-def _div(num: str, den: Column) -> Column:
-    """``num / den`` in double; a null on either side gives null."""
-    return F.col(num).cast("double") / den.cast("double")
+def _per(amount: str, divisor: Column | str) -> Column:
+    """``amount`` for each unit of ``divisor``, of which there is at least one; null if either is."""
+    return F.col(amount).cast("double") / floor1(divisor).cast("double")
 
 
 def add_time_features(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Tenure, calendar parts of the join date, recency and frequency."""
+    """Feature-table rows with tenure, calendar parts of the join date, recency and frequency."""
     today = as_of_timestamp(as_of)
-    if _has(df, "join_date"):
-        df = df.withColumn("customer_tenure_days", floored_days("join_date", today))
-        df = df.withColumns(
-            {
-                "customer_tenure_months": F.col("customer_tenure_days") / F.lit(30.0),
-                "customer_tenure_years": F.col("customer_tenure_days") / F.lit(365.0),
-                "join_month": F.month("join_date"),
-                "join_quarter": F.quarter("join_date"),
-                "join_year": F.year("join_date"),
-                "join_day_of_week": F.weekday("join_date"),
-                "join_is_weekend": F.coalesce(
-                    (F.weekday("join_date") >= 5).cast("int"), F.lit(0)
-                ),
-            }
-        )
-    if _has(df, "last_transaction_date"):
-        df = df.withColumn(
-            "days_since_last_transaction", floored_days("last_transaction_date", today)
-        )
-        df = df.withColumn(
-            "months_since_last_transaction", F.col("days_since_last_transaction") / F.lit(30.0)
-        )
-        if _has(df, "first_transaction_date", "transaction_count"):
-            active_days = floored_days("first_transaction_date", "last_transaction_date")
-            df = df.withColumn(
-                "transaction_frequency",
-                F.col("transaction_count").cast("double") / floor1(active_days).cast("double"),
-            )
-    if _has(df, "subscription_tenure_days"):
-        df = df.withColumns(
-            {
-                "subscription_tenure_months": F.col("subscription_tenure_days") / F.lit(30.0),
-                "subscription_tenure_years": F.col("subscription_tenure_days") / F.lit(365.0),
-            }
-        )
-    return df
+    tenure, idle = floored_days("join_date", today), floored_days("last_transaction_date", today)
+    paying = floored_days("first_transaction_date", "last_transaction_date")
+    return df.withColumns(
+        {
+            "customer_tenure_days": tenure,
+            "customer_tenure_months": tenure / 30.0,
+            "customer_tenure_years": tenure / 365.0,
+            "subscription_tenure_months": F.col("subscription_tenure_days") / 30.0,
+            "subscription_tenure_years": F.col("subscription_tenure_days") / 365.0,
+            "days_since_last_transaction": idle,
+            "months_since_last_transaction": idle / 30.0,
+            "transaction_frequency": _per("transaction_count", paying),
+            "join_year": F.year("join_date"),
+            "join_quarter": F.quarter("join_date"),
+            "join_month": F.month("join_date"),
+            "join_day_of_week": F.weekday("join_date"),
+            "join_is_weekend": F.coalesce(is_weekend("join_date"), F.lit(False)).cast("int"),
+        }
+    )
 
 
 def add_ratio_features(df: DataFrame) -> DataFrame:
-    """Spend, usage and support ratios with divisors bounded below by one."""
-    if _has(df, "total_spent", "transaction_count"):
-        df = df.withColumn(
-            "avg_transaction_amount", _div("total_spent", floor1("transaction_count"))
-        )
-    if _has(df, "total_spent", "customer_tenure_days"):
-        df = df.withColumn("daily_spend", _div("total_spent", floor1("customer_tenure_days")))
-        df = df.withColumns(
-            {
-                "monthly_spend": F.col("daily_spend") * F.lit(30.0),
-                "annual_spend": F.col("daily_spend") * F.lit(365.0),
-            }
-        )
-    if _has(df, "avg_daily_usage", "median_usage"):
-        df = df.withColumn("usage_skew_ratio", _div("avg_daily_usage", floor1("median_usage")))
-    if _has(df, "ticket_count", "customer_tenure_months"):
-        df = df.withColumn("tickets_per_month", _div("ticket_count", floor1("customer_tenure_months")))
-    if _has(df, "high_priority_tickets", "ticket_count"):
-        df = df.withColumn(
-            "high_priority_ticket_ratio", _div("high_priority_tickets", floor1("ticket_count"))
-        )
-    return df
+    """Rows of :func:`add_time_features` with spend, usage and support ratios."""
+    daily = _per("total_spent", "customer_tenure_days")
+    return df.withColumns(
+        {
+            "high_priority_ticket_ratio": _per("high_priority_tickets", "ticket_count"),
+            "tickets_per_month": _per("ticket_count", "customer_tenure_months"),
+            "usage_skew_ratio": _per("avg_daily_usage", "median_usage"),
+            "avg_transaction_amount": _per("total_spent", "transaction_count"),
+            "daily_spend": daily,
+            "monthly_spend": daily * 30.0,
+            "annual_spend": daily * 365.0,
+        }
+    )
 
 
 def with_model_features(features: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -62,7 +62,7 @@ def is_json(value: Column) -> Column:
     """
     one = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     member = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), value, F.lit("}")))) == 1
-    bare = F.regexp_replace(value, r'"(?:[^"\\]|\\.)*"', "")
+    bare = F.regexp_replace(value, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
     return F.coalesce(one & member & ~bare.contains("'"), F.lit(False))
 
 

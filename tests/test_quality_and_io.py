@@ -131,3 +131,10 @@ def test_layout_splits_a_hot_customer_and_sorts_files_by_date(spark, source, scr
         files.setdefault(r.f, []).append(r.usage_date)
     assert len(files) > 5 and sum(map(len, files.values())) == 2000
     assert all(dates == sorted(dates) for dates in files.values())
+
+
+def test_long_json_strings(spark):
+    """Made-up documents with strings of many characters and escapes."""
+    texts = ['{"a": "' + "x" * 100_000 + '"}', '{"a": "' + '\\"' * 50_000 + '"}', '{"a": "' + "x" * 100_000 + "'}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(quality.is_json(F.col("t")).alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, True, False]
