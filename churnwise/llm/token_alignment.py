@@ -5,9 +5,9 @@ begins with a space follows, the text is cut into windows, mostly of one word. T
 few windows make up most of any text, so each task aligns a window once and remembers the
 result by the token ids.
 
-How many documents hold a pair of tokens is a figure of the whole corpus. A chunk of texts
-is kept as one row with its different windows and pairs. So what is counted, and what
-comes back to the texts, is one number for each chunk and pair, not for each token.
+How many documents hold a pair of tokens is a figure of the whole corpus. Texts are taken
+in chunks that number their own pairs, so what is counted, and what comes back to the
+texts, is one row for each chunk and pair, not for each token.
 """
 
 from __future__ import annotations
@@ -18,18 +18,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from churnwise.llm import textarrays as ta
 from churnwise.llm.vocabulary import encoder, rank_file, read_ranks
 from churnwise.llm.workspace import documents, stored
 
 # Bytes of text in a chunk; one longer text forms a chunk of its own.
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 # Windows whose alignment a Python process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -50,39 +50,54 @@ class Aligner:
         self.a_size = np.zeros(max(tokens.values()) + 1, np.int64)
         self.a_size[list(tokens.values())] = [len(t) for t in tokens]
         model = self.piecewise
-        self.b_bytes = [
+        self.pieces = [
             bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.vocab_size())
         ]
-        self.b_size = np.array([len(b) for b in self.b_bytes])
-        self.known: dict[tuple[bytes, bytes], tuple[list[int], int, str]] = {}
+        self.b_size = np.array([len(piece) for piece in self.pieces])
+        numbers = range(max(len(self.a_size), len(self.b_size)))
+        self.names = np.array([[f"{i}{sign}" for i in numbers] for sign in ",|;"], object)
+        self.known: dict[tuple[bytes, bytes], tuple[bytes, int, str]] = {}
 
-    def encode(self, text: str) -> tuple[bytes, list[int], list[int]]:
+    def encode(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
         """Bytes and ids of both kinds; all are empty unless the tokens give back the text behind a space."""
         raw = b" " + text.encode()
         b = self.piecewise.encode(text)
         # Byte-level tokens always give back their text.
-        if not text or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
-            return b"", [], []
-        return raw, self.bytewise(" " + text), b
-
-    def align(self, window: tuple[bytes, bytes]) -> tuple[list[int], int, str]:
-        """Linked pairs as a * 2**32 + b, number of groups and the groups in writing."""
-        found = self.known.get(window)
-        if found is None:
-            a, b = (np.frombuffer(ids, "<u4") for ids in window)
-            a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-            shared = np.intersect1d(a_ends, b_ends)
-            a_cuts, b_cuts = ([0, *(np.searchsorted(e, shared) + 1).tolist()] for e in (a_ends, b_ends))
-            a, b = a.tolist(), b.tolist()
-            groups = [(a[i:j], b[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-            links = [(x << 32) + y for some, others in groups for x in some for y in others]
-            text = ";".join(f"{','.join(map(str, some))}|{','.join(map(str, others))}" for some, others in groups)
-            found = links, len(groups), text
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[window] = found
-        return found
+        if not text or b"".join(map(self.pieces.__getitem__, b)) != raw:
+            return b"", np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        return raw, np.array(self.bytewise(" " + text), np.uint32), np.array(b, np.uint32)
+
+    def align(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[bytes, int, str]]:
+        """Of each window: linked pairs as 64-bit a * 2**32 + b, number of groups and the groups in writing."""
+        new = [w for w in windows if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = windows
+        if new:
+            self.known.update(zip(new, self._aligned(new)))
+        return list(map(self.known.__getitem__, windows))
+
+    def _aligned(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, int, str]]:
+        """The same for windows not met before, laid end to end."""
+        a, b = (np.frombuffer(b"".join(ids), np.uint32) for ids in zip(*windows))
+        a_to, b_to = (np.cumsum([len(x) // 4 for x in ids]) for ids in zip(*windows))
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        shared = np.zeros(a_ends[-1] + 1, np.int8)
+        shared[a_ends] += 1
+        shared[b_ends] += 1
+        a_last, b_last = shared[a_ends] == 2, shared[b_ends] == 2
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        others, some = _expand(a_group, np.flatnonzero(b_last) + 1)
+        links = ((a[some].astype(np.int64) << 32) + b[others]).tobytes()
+        link_to = [0, *(8 * np.searchsorted(some, a_to)).tolist()]
+        # Ids with the sign that follows them, group by group, first the a and then the b.
+        names = np.concatenate([self.names[a_last.astype(int), a], self.names[2 * b_last.astype(int), b]])
+        names = names[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")].tolist()
+        name_to = [0, *(a_to + b_to).tolist()]
+        groups = _per_text(a_last, a_to).tolist()
+        for i, n in enumerate(groups):
+            yield links[link_to[i] : link_to[i + 1]], n, "".join(names[name_to[i] : name_to[i + 1]])[:-1]
 
 
 @functools.cache
@@ -107,16 +122,16 @@ def _expand(which: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] + starts[owner], owner
 
 
-def _chunk(aligner: Aligner, texts: list[str]) -> dict:
-    """Everything the texts of one chunk hold, each different window and pair once."""
+def _chunk(aligner: Aligner, texts: list[str]) -> dict[str, pa.Array]:
+    """What the texts of one chunk hold, text by text, and their different pairs in the first row."""
     raw, a, b, sizes = [], [], [], []
     for text in texts:
         one, some, others = aligner.encode(text)
         raw.append(one)
-        a.append(np.array(some, "<u4"))
-        b.append(np.array(others, "<u4"))
+        a.append(some)
+        b.append(others)
         sizes.append((len(one), len(some), len(others)))
-    text_end, a_end, b_end = np.cumsum(np.array(sizes), axis=0).T
+    sizes = np.array(sizes)
     data = np.frombuffer(b"".join([*raw, b" "]), np.uint8)
     a, b = np.concatenate(a), np.concatenate(b)
     a_ends, b_ends = _ends(a, aligner.a_size), _ends(b, aligner.b_size)
@@ -125,88 +140,66 @@ def _chunk(aligner: Aligner, texts: list[str]) -> dict:
     cut[a_ends] += 1
     cut[b_ends] += 1
     cut = (cut == 2) & (data == 0x20)
-    a_cuts, b_cuts = ((4 * (np.flatnonzero(cut[e]) + 1)).tolist() for e in (a_ends, b_ends))
+    cuts = [np.append(0, np.flatnonzero(cut[e]) + 1) for e in (a_ends, b_ends)]
+    # Windows are told apart by hash, and one of each kind is looked up by its ids.
+    some, others = (ta.Spans(ta.mix(ids)).hash(c[:-1], c[1:]) for ids, c in zip((a, b), cuts))
+    _, first, windows = np.unique(some ^ ta.mix(others), return_index=True, return_inverse=True)
     a_raw, b_raw = a.tobytes(), b.tobytes()
-    place: dict[tuple[bytes, bytes], int] = {}
-    number = place.setdefault
-    spans = zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
-    windows = np.array([number((a_raw[i:j], b_raw[k:m]), len(place)) for i, j, k, m in spans], np.int64)
-    aligned = [aligner.align(window) for window in place]
-    window_end = np.searchsorted(np.flatnonzero(cut), text_end, side="right")
-    link_ends = np.cumsum([len(links) for links, _, _ in aligned], dtype=np.int64)
-    links = np.array([pair for links, _, _ in aligned for pair in links], np.int64)
+    spans = zip(*((4 * c[first + i]).tolist() for c in cuts for i in (0, 1)))
+    aligned = aligner.align([(a_raw[i:j], b_raw[k:m]) for i, j, k, m in spans])
+    ends = np.searchsorted(np.flatnonzero(cut), np.cumsum(sizes[:, 0]), side="right")
+    words = [text for _, _, text in aligned]
+    edges, order = [0, *ends.tolist()], windows.tolist()
+    written = [";".join(map(words.__getitem__, order[i:j])) for i, j in zip(edges, edges[1:])]
+    link_ends = np.cumsum([len(links) // 8 for links, _, _ in aligned], dtype=np.int64)
+    links = np.frombuffer(b"".join([links for links, _, _ in aligned]), np.int64)
     pairs, links = np.unique(links, return_inverse=True)
-    # Pairs of every text once, from its different windows.
-    owner = np.repeat(np.arange(len(texts)), np.diff(window_end, prepend=0))
-    different = np.unique((owner << 32) + windows)
-    items, source = _expand(different & 0xFFFFFFFF, link_ends) if len(different) else (np.zeros(0, np.int64),) * 2
-    held = np.unique((different[source] >> 32 << 32) + links[items]) & 0xFFFFFFFF
+    items, source = _expand(windows, link_ends)
+    text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    held, times = np.unique((text[source] << 32) + links[items], return_counts=True)
+    own = pa.array(np.searchsorted(held >> 32, np.arange(len(texts) + 1)).astype(np.int32))
+    held &= 0xFFFFFFFF
+    found = [pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(held, minlength=len(pairs))]
+    found = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in found], ["a", "b", "n"])
     groups = np.array([n for _, n, _ in aligned], np.int64)
-    counts = [np.diff(a_end, prepend=0), np.diff(b_end, prepend=0)]
-    counts += [_per_text(v[windows], window_end) for v in (groups, np.diff(link_ends, prepend=0))]
     return {
-        "counts": counts,
-        "window_end": window_end,
-        "windows": windows.astype("<u4").tobytes(),
-        "groups": [text for _, _, text in aligned],
-        "links": links.astype("<u4").tobytes(),
-        "link_end": link_ends.astype("<u4").tobytes(),
-        "pairs": (pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(held, minlength=len(pairs))),
+        "n_a": pa.array(sizes[:, 1]),
+        "n_b": pa.array(sizes[:, 2]),
+        "n_groups": pa.array(_per_text(groups[windows], ends)),
+        "n_links": pa.array(np.bincount(text[source], minlength=len(texts))),
+        "groups": pa.array(written, pa.string()),
+        "held": pa.ListArray.from_arrays(own, pa.array(held.astype(np.int32))),
+        "times": pa.ListArray.from_arrays(own, pa.array(times.astype(np.int32))),
+        "pairs": pa.ListArray.from_arrays(pa.array([0] + [len(found)] * len(texts), pa.int32()), found),
     }
 
 
-def _one(values: pa.Array) -> pa.ListArray:
-    """``values`` as the list in a single row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def chunks(docs: DataFrame, *keep: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
-    """Texts of ``docs`` aligned chunk by chunk, written for the passes to come."""
+def chunks(docs: DataFrame, *keep: str, groups: Column | None = None, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
+    """Alignment of every text within its chunk, written for the passes to come."""
     paths = ranks or rank_file(), pieces or piece_file()
     head = docs.select(F.monotonically_increasing_id().alias("chunk"), F.struct(*keep).alias("row"), "text")
-    row = head.schema["row"].dataType
-    rows = StructType([StructField("row", row), *(StructField(c, LongType()) for c in (*COUNTS, "window_end"))])
-    pair = StructType([StructField(c, IntegerType()) for c in ("a", "b", "n")])
-    kinds = {
-        "chunk": LongType(),
-        "rows": ArrayType(rows),
-        "windows": BinaryType(),
-        "groups": ArrayType(StringType()),
-        "links": BinaryType(),
-        "link_end": BinaryType(),
-        "pairs": ArrayType(pair),
-    }
-    schema = StructType([StructField(name, kind) for name, kind in kinds.items()])
+    schema = StructType([*head.schema.fields[:2], *(StructField(c, LongType()) for c in COUNTS)])
+    schema = schema.add("groups", "string").add("held", ArrayType(IntegerType())).add("times", ArrayType(IntegerType()))
+    schema = schema.add("pairs", ArrayType(StructType([StructField(c, IntegerType()) for c in ("a", "b", "n")])))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*paths)
         for some, _, _ in ta.slices(batches, size=CHUNK):
             made = _chunk(aligner, some["text"].fill_null("").to_pylist())
-            per_text = [some["row"], *map(pa.array, made["counts"]), pa.array(made["window_end"])]
-            pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in made["pairs"]], ["a", "b", "n"])
-            columns = {
-                "chunk": some["chunk"][:1],
-                "rows": _one(pa.StructArray.from_arrays(per_text, ["row", *COUNTS, "window_end"])),
-                "windows": pa.array([made["windows"]], pa.binary()),
-                "groups": _one(pa.array(made["groups"], pa.string())),
-                "links": pa.array([made["links"]], pa.binary()),
-                "link_end": pa.array([made["link_end"]], pa.binary()),
-                "pairs": _one(pairs),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return stored(head.mapInArrow(run, schema))
+            chunk = pa.array(np.full(len(some), some["chunk"][0].as_py()))
+            yield pa.RecordBatch.from_pydict({"chunk": chunk, "row": some["row"], **made})
+
+    return stored(head.mapInArrow(run, schema).withColumn("groups", F.col("groups") if groups is None else groups))
 
 
 def linked_tokens(aligned: DataFrame) -> DataFrame:
     """(a, b, documents, best): in how many documents two ids are linked, and whether no other b is linked to a in more."""
-    pairs = aligned.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("n").alias("documents"))
-    pairs = stored(pairs)
+    pairs = stored(aligned.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("n").alias("documents")))
     most = pairs.groupBy("a").agg(F.max("documents").alias("most"))
-    return pairs.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
+    return pairs.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).cast("long").alias("best"))
 
 
-def align(docs: DataFrame, *keep: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
+def align(docs: DataFrame, *keep: str, groups: Column | None = None, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
     """Alignment of every text: ``keep`` with the counts of ``COUNTS``, ``n_best``, ``count_sum`` and ``groups``.
 
     Tokens a are byte-level, tokens b word pieces, both of the text behind a space and
@@ -215,44 +208,34 @@ def align(docs: DataFrame, *keep: str, ranks: str | None = None, pieces: str | N
     every b of its group. ``count_sum`` adds up over the links how many documents hold
     the pair, and ``n_best`` counts the links no other of that a is more frequent than.
 
-    A null or empty text has no tokens, nor has one that its pieces don't give back.
-    Rows that repeat another are documents of their own. A column in ``keep`` may have
-    any name but those of the results.
+    The listing is about twice as long as the text. An expression ``groups`` over it, such
+    as a digest, is kept in its place. A null or empty text has no tokens, nor has one that
+    its pieces don't give back. Rows that repeat another are documents of their own. A
+    column in ``keep`` may have any name but those of the results.
     """
-    aligned = chunks(docs, *keep, ranks=ranks, pieces=pieces)
-    own = aligned.select("chunk", F.posexplode("pairs").alias("place", "pair")).select("chunk", "place", "pair.a", "pair.b")
-    counted = own.join(linked_tokens(aligned), ["a", "b"]).groupBy("chunk")
-    counted = counted.agg(F.collect_list(F.struct("place", "documents", "best")).alias("counted"))
-    row = aligned.schema["rows"].dataType.elementType["row"]
-    schema = StructType([row, *(StructField(c, LongType()) for c in (*COUNTS, "n_best", "count_sum")), StructField("groups", StringType())])
-
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                one = batch.slice(at, 1)
-                windows, links, link_end = (np.frombuffer(one[c][0].as_buffer(), "<u4").astype(np.int64) for c in ("windows", "links", "link_end"))
-                rows, counted = one["rows"].flatten(), one["counted"].flatten()
-                ends = rows.field("window_end").to_numpy()
-                sums = []
-                for name in ("best", "documents"):
-                    value = np.zeros(len(counted), np.int64)
-                    value[counted.field("place").to_numpy()] = counted.field(name).cast(pa.int64()).to_numpy()
-                    sums.append(pa.array(_per_text(_per_text(value[links], link_end)[windows], ends)))
-                words = one["groups"].flatten().to_pylist()
-                edges = [0, *ends.tolist()]
-                windows = windows.tolist()
-                # Joined text by text, a few at a time, for they are longer than the texts themselves.
-                for low in range(0, len(rows), 1000):
-                    some = rows.slice(low, 1000)
-                    spans = zip(edges[low:], edges[low + 1 : low + 1001])
-                    groups = [";".join(map(words.__getitem__, windows[a:b])) for a, b in spans]
-                    columns = [some.field(c) for c in ("row", *COUNTS)] + [s.slice(low, 1000) for s in sums] + [pa.array(groups, pa.string())]
-                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    return aligned.drop("pairs").join(counted, "chunk", "left").mapInArrow(finish, schema).select("row.*", *schema.names[1:])
+    aligned = chunks(docs, *keep, groups=groups, ranks=ranks, pieces=pieces)
+    own = aligned.select(F.col("chunk").alias("of"), F.posexplode("pairs").alias("place", "pair")).select("of", "place", "pair.a", "pair.b")
+    counted = own.join(linked_tokens(aligned), ["a", "b"]).select("of", "place", "best", "documents")
+    texts = aligned.drop("pairs")
+    sums = [StructField(c, LongType()) for c in (*COUNTS, "n_best", "count_sum")]
+    schema = StructType([aligned.schema["row"], *sums, aligned.schema["groups"]])
+
+    def finish(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        held, times = texts["held"].combine_chunks(), texts["times"].combine_chunks()
+        ends = np.cumsum(held.value_lengths().to_numpy())
+        held, times = held.flatten().to_numpy(), times.flatten().to_numpy()
+        place = counted["place"].to_numpy()
+        for source, target in (("best", "n_best"), ("documents", "count_sum")):
+            value = np.zeros(len(place), np.int64)
+            value[place] = counted[source].to_numpy()
+            texts = texts.append_column(target, pa.array(_per_text(value[held] * times, ends)))
+        return texts.select(schema.names)
+
+    both = texts.groupBy("chunk").cogroup(counted.groupBy("of"))
+    return both.applyInArrow(finish, schema).select("row.*", *schema.names[1:])
 
 
 def run_align_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Counts of every document's alignment and a digest of its groups."""
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return align(documents(spark, source), "doc_id").select("doc_id", *COUNTS, "n_best", "count_sum", digest)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align(documents(spark, source), "doc_id", groups=digest).withColumnRenamed("groups", "groups_sha256")

@@ -1,5 +1,6 @@
 """Alignment of two tokenizers against one token at a time in plain Python."""
 
+import hashlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -70,6 +71,7 @@ def test_no_texts(no_docs):
 
 def test_given_documents(spark, odd):
     texts = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
-    wanted = Counter((d.doc_id, *row[:6]) for d, row in zip(texts, plain([d.text for d in texts])))
-    found = token_alignment.run_align_tokens(spark, odd).drop("groups_sha256").collect()
+    digest = lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest()
+    wanted = Counter((d.doc_id, *row[:6], digest(row[6])) for d, row in zip(texts, plain([d.text for d in texts])))
+    found = token_alignment.run_align_tokens(spark, odd).collect()
     assert Counter(map(tuple, found)) == wanted
