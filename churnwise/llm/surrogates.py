@@ -2,7 +2,7 @@
 
 A surrogate depends on a secret key and the entity alone, so an entity has the same
 one wherever it occurs. Numbers and addresses are permuted within their own format,
-which can't make two of them equal. Names, mail addresses and access keys are written
+which can't make two of them equal and leaves none as it was. Names, mail addresses and access keys are written
 anew from a hash; before any text is changed the surrogates of all entities are
 checked, and a clash leads to another version with longer words. Mail addresses and
 names that differ only in case are one entity, as are spellings of one IP address.
@@ -14,6 +14,8 @@ numbers that show neither a country code, a leading zero nor the 3-3-4 grouping.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_uppercase
 
@@ -24,9 +26,10 @@ from churnwise.llm.workspace import documents, stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
-PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]+(?:\p{Lu}[\p{Ll}\p{M}]+)*(?:-\p{Lu}[\p{Ll}\p{M}]+)*"
+# Groups that repeat without a limit give nothing back (``*+``), so that long texts can't exhaust the stack.
+PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]++(?:\p{Lu}[\p{Ll}\p{M}]++)*+(?:-\p{Lu}[\p{Ll}\p{M}]++)*+"
 # Initials and particles between the parts of a name; they stay.
-BETWEEN = r"(?:(?:\p{Lu}\.|von|van|vom|zu|de|del|der|den|des|da|di|du|la|le|el|al|bin|ibn) )*"
+BETWEEN = r"(?:(?:\p{Lu}\.|von|van|vom|zu|de|del|der|den|des|da|di|du|la|le|el|al|bin|ibn) )*+"
 MAIL = r"[\p{L}\p{N}._%+-]"
 HEX = "[0-9A-Fa-f]{1,4}"
 # Digits of a phone number, each behind at most one separator.
@@ -52,7 +55,7 @@ IBAN = "|".join(
 )
 PATTERNS = {
     # Starts where a run of letters does or the last match ended, so that no word is tried at each letter.
-    "email": rf"(?:(?<!{MAIL})|\G){MAIL}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
+    "email": rf"(?:(?<!{MAIL})|\G){MAIL}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]++)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d|::[Ff])(?:(?:{HEX}:){{7}}{HEX}"
     rf"|(?:[0-9A-Fa-f]{{4}}(?::{HEX}){{0,6}}::|::[Ff]{{4}}:|64:[Ff]{{2}}9[Bb]::)(?:{HEX}(?::{HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.\d)",
@@ -76,12 +79,27 @@ def _hash(key: str, *values: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), *values), 256), 1, 15), 16, 10).cast("long")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` written and worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _permuted(key: str, left: Column, right: Column, left_size: Column, right_size: Column, kind: Column) -> Column:
-    """The pair (left, right) after three keyed steps, each of which can be undone."""
-    one = F.pmod(left + _hash(f"{key}1", right.cast("string"), kind), left_size)
-    two = F.pmod(right + _hash(f"{key}2", one.cast("string"), kind), right_size)
-    three = F.pmod(one + _hash(f"{key}3", two.cast("string"), kind), left_size)
-    return F.struct(three.alias("left"), two.alias("right"))
+    """Another pair than (left, right), and a different one for each.
+
+    Two keyed steps that can be undone, a shift by one, and the steps undone. Like the
+    shift itself, this leaves no pair where it was.
+    """
+    given = F.struct(left.alias("left"), right.alias("right"), left_size.alias("lefts"), right_size.alias("rights"), kind.alias("kind"))
+
+    def shifted(p: Column) -> Column:
+        first = lambda x: F.pmod(_hash(f"{key}1", x.cast("string"), p["kind"]), p["lefts"])
+        second = lambda x: F.pmod(_hash(f"{key}2", x.cast("string"), p["kind"]), p["rights"])
+        back = lambda one, new: F.struct(F.pmod(one + 1 - first(new), p["lefts"]).alias("left"), new.alias("right"))
+        moved = lambda one: F.pmod(p["right"] + second(one) - second(F.pmod(one + 1, p["lefts"])), p["rights"])
+        return _with(F.pmod(p["left"] + first(p["right"]), p["lefts"]), lambda one: _with(moved(one), lambda new: back(one, new)))
+
+    return _with(given, shifted)
 
 
 def _digits(key: str, entity: Column, fixed: str = "^$") -> Column:
@@ -202,13 +220,18 @@ def kind_of(entity: Column) -> Column:
 
 
 def surrogate(key: str, version: int, entity: Column, kind: Column) -> Column:
-    """The surrogate of ``entity``; words get longer with the version, so clashes end."""
+    """The surrogate of ``entity``.
+
+    Words get longer with the version, so clashes end. Numbers and IPv4 addresses never
+    clash and are the same in every version.
+    """
     written = {"email": _email, "name": _name}
-    other = {"ip": _address, "ipv6": _address_v6, "iban": _iban, "phone": _phone, "number": _digits, "secret": _secret}
-    own = f"{key}|{version}"
+    hashed = {"ipv6": _address_v6, "secret": _secret}
+    permuted = {"ip": _address, "iban": _iban, "phone": _phone, "number": _digits}
     return F.coalesce(
-        *(F.when(kind == k, make(f"{own}|{k}", entity, SYLLABLES + version)) for k, make in written.items()),
-        *(F.when(kind == k, make(f"{own}|{k}", entity)) for k, make in other.items()),
+        *(F.when(kind == k, make(f"{key}|{version}|{k}", entity, SYLLABLES + version)) for k, make in written.items()),
+        *(F.when(kind == k, make(f"{key}|{version}|{k}", entity)) for k, make in hashed.items()),
+        *(F.when(kind == k, make(f"{key}|{k}", entity)) for k, make in permuted.items()),
     )
 
 
@@ -241,8 +264,9 @@ def _named_words(found: Column, made: Column) -> Column:
 
 def _mentions(words: Column) -> Column:
     """Pattern of private data and of the given words, alone or in a row, also in capitals."""
-    word = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|"), F.lit(")"))
-    return F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}])"), word, F.lit("(?:[ -]"), word, F.lit(r")*(?![\p{L}\p{M}\p{N}])"))
+    choice = F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|")
+    word = F.concat(F.lit("(?:"), choice, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}])"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
 
 
 def _mentioned(entity: Column, words: Column) -> Column:
@@ -254,7 +278,8 @@ def _mentioned(entity: Column, words: Column) -> Column:
 def replace(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all private data in ``text`` replaced, and ``n_replaced``.
 
-    A null text stays null. Texts without private data stay as they are.
+    A null text stays null. Texts without private data stay as they are. A column
+    ``n_replaced`` of ``docs`` is replaced.
     """
     version = first_version(docs, key)
     made = F.transform("_found", lambda e: surrogate(key, version, e, kind_of(e)))
@@ -274,8 +299,15 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key in ``spark.churnwise.surrogate.key``; set your own, or surrogates can be reproduced."""
-    return spark.conf.get("spark.churnwise.surrogate.key", "churnwise")
+    """The key in ``spark.churnwise.surrogate.key``.
+
+    Without one, a random key is drawn for the session. Set your own to get the same
+    surrogates in other sessions.
+    """
+    name = "spark.churnwise.surrogate.key"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def run_replace_private_data(spark: SparkSession, source: str) -> DataFrame:

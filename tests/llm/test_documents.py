@@ -193,6 +193,28 @@ def test_surrogates_of_one_address_in_two_spellings(spark, monkeypatch):
     assert surrogates.first_version(docs, "test key") == 0
 
 
+def test_surrogates_in_very_long_texts(spark):
+    # Made-up private data with many thousand parts.
+    def texts(n):
+        made = ["a@b" + ".c" * n, "Mr. " + "Ab" * n, "Mr. Ab" + "-Ab" * n, "Mr. " + "von " * n + "Ab", "Mr. Ab." + " Ab" * n + " Abs"]
+        return spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+
+    found = texts(100_000).select(F.regexp_count("text", F.lit(surrogates.ANY)).alias("n")).collect()
+    assert [r.n for r in found] == [1] * 5
+    rows = surrogates.replace(texts(5000), "test key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1, 1, 1, 1, 2] and rows[4].text.endswith(" Abs")
+
+
+def test_no_number_is_its_own_surrogate(spark):
+    """All made-up numbers of two short formats: a permutation without fixed points."""
+    n = F.col("id")
+    texts = {"phone": F.format_string("0%02d %03d", n % 100, F.floor(n / 100)), "ip": F.format_string("1.2.%d.%d", F.floor(n / 256), n % 256)}
+    for kind, text in texts.items():
+        made = spark.range(5_000).select(text.alias("old")).withColumn("new", surrogates.surrogate("test key", 0, F.col("old"), F.lit(kind)))
+        same, old, new = made.agg(F.count_if(F.col("old") == F.col("new")), F.countDistinct("old"), F.countDistinct("new")).first()
+        assert (same, old) == (0, new)
+
+
 def test_surrogates_of_later_mentions(spark):
     # Made-up private data.
     texts = [
