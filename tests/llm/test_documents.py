@@ -231,10 +231,38 @@ def test_surrogates_of_later_mentions(spark):
     assert (alone, one, four) == (three, five, six) and not re.search("Brien|Hans|Peter|Donald", rows[2].text)
 
 
-def test_fingerprints(odd_docs):
-    rows = fingerprints.with_next(fingerprints.fingerprint(odd_docs.where("doc_id < 7"))).orderBy("doc_id").collect()
+def test_fingerprints(odd_docs, no_docs):
+    rows = fingerprints.with_next(odd_docs.where("doc_id < 7")).orderBy("doc_id").collect()
     assert [r.next_text for r in rows] == [r.text for r in rows[1:]] + [rows[0].text]
-    assert rows[0].sketch == rows[1].sketch and rows[3].sketch == rows[4].sketch == []
+    assert rows[0].anchors == rows[1].anchors and rows[3].anchors == rows[4].anchors == []
+    assert fingerprints.with_next(no_docs).count() == 0
+    # Null and repeated ids: every text follows exactly one other.
+    every = fingerprints.with_next(odd_docs.withColumn("anchors", F.lit("own"))).collect()
+    assert Counter(r.text for r in every) == Counter(r.next_text for r in every) == Counter(d.text or "" for d in odd_docs.collect())
+
+
+def likeness(spark, pairs):
+    docs = spark.createDataFrame(pairs, "a string, b string").withColumn("id", F.monotonically_increasing_id())
+    both = fingerprints.with_anchors(fingerprints.with_anchors(docs, "a", "x"), "b", "y")
+    return fingerprints.with_likeness(both, "x", "y", "likeness").orderBy("id").collect()
+
+
+def test_likeness_goes_by_place(spark):
+    """Made-up texts, compared with a search of all distances between common anchors."""
+    text = [f"w{i * i % 100_003}" for i in range(4000)]
+    other = [f"v{i * i % 100_003}" for i in range(40_000)]
+    swapped, copy = text[2000:] + text[:2000], text[:1500] + ["new"] * 3 + text[1510:]
+    long = [other[:20_000] + text[:200] + other[20_000:], text[200:] * 5 + text[:200]]
+    pairs = [(text, text), (text, copy), (text, swapped), (text, other), tuple(long), ([], []), (text, []), (["a"] * 900, ["a"] * 500)]
+    rows = likeness(spark, [(" ".join(a), " ".join(b)) for a, b in pairs])
+    for r in rows:
+        x, y = ({v >> 33: (v & 0xFFFFFFFF) >> 1 for v in side} for side in (r.x, r.y))
+        apart = [y[h] - x[h] for h in x.keys() & y.keys()]
+        leeway = min(len(x), len(y)) * fingerprints.LEEWAY
+        most = max((sum(0 <= b - a <= leeway for b in apart) for a in set(apart)), default=0)
+        assert r.likeness == (most / (len(x) + len(y) - most) if x or y else 1)
+    same, near, turned, none, shared, *_ = (r.likeness for r in rows)
+    assert same == 1 and near > 0.95 and 0.3 < turned < 0.4 and none == 0 and shared > 0
 
 
 def test_fingerprints_of_unspaced_and_short_texts(spark, tmp_path):
@@ -248,8 +276,8 @@ def test_fingerprints_of_unspaced_and_short_texts(spark, tmp_path):
     assert 0.15 < rows[0].near_next < 0.6 and rows[2].near_next > 0.5 and 0 < rows[4].near_next < 1
     # An edited text has the fingerprint of a document with the same text.
     edited = texts[3][:81] + texts[4]
-    twin = fingerprints.fingerprint(spark.createDataFrame([(1, edited)], "doc_id long, text string"))
-    assert rows[3].edited_fingerprint == twin.select(fingerprints.as_text(F.col("sketch"))).first()[0]
+    twin = fingerprints.with_anchors(spark.createDataFrame([(edited,)], "text string"), "text", "anchors")
+    assert rows[3].edited_fingerprint == twin.select(fingerprints.as_text(F.col("anchors"))).first()[0]
 
 
 def test_shards(odd_docs):
