@@ -45,6 +45,30 @@ TEMPLATES = {
         "permission to use copy modify and or distribute this software for any purpose with or without fee "
         "is hereby granted provided that the above copyright notice and this permission notice appear in all copies"
     ),
+    "bsd-no-endorsement": (
+        "neither the name of {8} nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission"
+    ),
+    "gpl-text": "under the terms of the gnu general public license as published by the free software foundation",
+    "lgpl": "under the terms of the gnu lesser general public license [as published by the free software foundation]",
+    "agpl": "under the terms of the gnu affero general public license [as published by the free software foundation]",
+    "gfdl": (
+        "permission is granted to copy distribute and or modify this document under the terms of the gnu free "
+        "documentation license"
+    ),
+    "mpl-2.0": "source code form is subject to the terms of the mozilla public license v 2 0",
+    "epl": "under the terms of the eclipse public license",
+    "ofl": "licensed under the sil open font license [version] {2}",
+    "boost": (
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license"
+    ),
+    "zlib": (
+        "provided as is without any express or implied warranty in no event will the authors be held liable for "
+        "any damages arising from the use of this software"
+    ),
+    "unlicense": "unencumbered software released into the public domain",
+    "cc0": "waived all copyright and related or neighboring rights",
 }
 
 WORD = ta.byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
@@ -104,12 +128,25 @@ class Automaton:
         return end
 
 
+def longest(notices: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """``notices`` (start, end, label) in order of start, but the longest alone where those of one label overlap."""
+    kept: dict[str, list[tuple[int, int, str]]] = {}
+    for start, end, label in notices:
+        own = kept.setdefault(label, [])
+        if own and start < own[-1][1]:
+            own[-1] = max(own[-1], (start, end, label), key=lambda n: n[1] - n[0])
+        else:
+            own.append((start, end, label))
+    return [n for own in kept.values() for n in own]
+
+
 def scan(docs: DataFrame, *keep: str, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """Per row of ``docs``: words, phrase places, notices found by template, labels and score.
 
     Words are runs of digits, letters and all characters beyond ASCII. ``score`` is the
-    share of the found places that belong to a whole notice rather than a bare phrase;
-    null and empty texts have no words, no labels and a score of 0.
+    number of notices among notices and bare phrases, or 0.25 where there are phrases alone;
+    null and empty texts have no words, no labels and a score of 0. Repeated rows are
+    judged alike; an empty table gives an empty result.
     """
     automata = {label: Automaton(t) for label, t in templates.items()}
     split = {tuple(p.split()): label for p, label in phrases.items()}
@@ -128,7 +165,7 @@ def scan(docs: DataFrame, *keep: str, phrases: dict[str, str] = PHRASES, templat
             for label, automaton in automata.items():
                 if words[i] in automaton.first and (end := automaton.match(words, i)):
                     notices.append((i, end, label))
-        places = [i for i, _ in base]
+        notices, places = longest(notices), [i for i, _ in base]
         own = {label for _, label in base}
         bare = sum(not any(a <= i < b for a, b, _ in notices) for i in places)
         return (

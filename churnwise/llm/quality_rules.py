@@ -1,8 +1,8 @@
 """Quality rules with limits that adapt to each language and source.
 
 Every text is measured once. A quantile sketch per language and source gives the
-usual spread of each measure; sketches merge, so a thin source is judged by its
-whole language instead. A text far outside the spread is rejected, whatever the
+usual spread of each measure; sketches merge, so the fewer texts a source has, the
+more the limits of its whole language count. A text far outside the spread is rejected, whatever the
 absolute values of its source are.
 """
 
@@ -32,8 +32,8 @@ RATIOS = {
 }
 # Distances between the quartiles that a text may lie beyond the upper one.
 SPREADS = 6.0
-# Texts a language and source needs before its own sketch sets the limits.
-OWN_LIMITS_FROM = 200
+# Texts of a source at which its own limits count as much as those of its language.
+EVEN_AT = 200
 
 
 def _measure_slice(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
@@ -116,10 +116,13 @@ def limits(rated: DataFrame) -> DataFrame:
     whole = own.groupBy("lang").agg(*(F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATIOS))
     both = own.join(whole.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
-    def limit(ratio: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= OWN_LIMITS_FROM, F.col(ratio)).otherwise(F.col(f"all_{ratio}"))
+    def reach(sketch: str, least: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(SPREADS * (high - low), F.lit(least))).alias(f"max_{ratio}")
+        return high + F.greatest(SPREADS * (high - low), F.lit(least))
+
+    def limit(ratio: str, least: float) -> Column:
+        own, whole = reach(ratio, least), reach(f"all_{ratio}", least)
+        return ((F.col("n") * own + EVEN_AT * whole) / (F.col("n") + EVEN_AT)).alias(f"max_{ratio}")
 
     return both.select("lang", "source", *(limit(r, least) for r, least in RATIOS.items()))
 

@@ -30,6 +30,41 @@ def test_quality_counts(odd_docs):
     assert found == wanted
 
 
+def test_quality_limits_adapt(spark, no_docs):
+    """Made-up sources: plain prose, one full of symbols, and a thin one; limits against numpy."""
+    def text(i, symbols):
+        return " ".join(f"w{i * 31 + j * j}" + "#" * (j % 100 < symbols) for j in range(100))
+
+    rows = [(i, text(i, i % 3), "en", "prose") for i in range(90)] + [(i, text(i, 30 + i % 60), "en", "code") for i in range(100, 150)]
+    rows += [(200, text(200, 95), "en", "prose"), (201, text(201, 95), "en", "code"), (202, text(202, 1), None, None)]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    group = {r[0]: r[2:] for r in rows}
+    for r in found:
+        usual = True
+        for ratio, least in quality_rules.RATIOS.items():
+            reach = []
+            for same in (lambda d: group[d] == group[r.doc_id], lambda d: group[d][0] == group[r.doc_id][0]):
+                values = [x[ratio] for x in found if same(x.doc_id)]
+                low, high = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+                reach.append(high + max(quality_rules.SPREADS * (high - low), least))
+                n = len(values) if len(reach) == 1 else n
+            limit = (n * reach[0] + quality_rules.EVEN_AT * reach[1]) / (n + quality_rules.EVEN_AT)
+            assert r[f"max_{ratio}"] == pytest.approx(limit)
+            usual &= r[ratio] <= limit
+        assert r.kept == (usual and not r.base_failed)
+    assert quality_rules.judge(no_docs).count() == 0
+
+
+def test_unusual_texts_of_a_source_go(spark):
+    """Made-up texts: many symbols are unusual in one language and usual in the other."""
+    def text(i, symbols):
+        return " ".join(f"w{i * 31 + j * j}" + "#" * (j < symbols) for j in range(100))
+
+    rows = [(i, text(i, 80 * (i % 2) + i % 3), ("en", "code")[i % 2], "a") for i in range(80)] + [(99, text(99, 80), "en", "a")]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in found.where("not kept").collect()] == [99]
+
+
 def test_similar_texts(odd_docs):
     rows = similarity_join.similar_texts(odd_docs).collect()
     by_class = defaultdict(list)
@@ -134,6 +169,18 @@ def test_licence_notices(spark):
     assert (rows[1].n_base, rows[1].first_word, rows[1].last_word, rows[1].n_words) == (2, 1, 5, 7)
 
 
+def test_licence_score_and_odd_texts(spark, no_docs):
+    # Made-up texts: a notice that could begin at several words, a bare phrase, a repeated row, a very long text.
+    both = "Released under the terms of the MIT License. See the MIT license."
+    font = "This Font Software is licensed under the SIL Open Font License, Version 1.1."
+    name = "Neither the name of Some Body nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = [both, both, font, name, name.replace("promote", "praise"), "plain words " * 100_000 + both, "", "the MIT license"]
+    rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").orderBy("doc_id").collect()
+    assert [r.score for r in rows] == [0.5, 0.5, 1, 1, 0, 0.5, 0, 0.25]
+    assert [r.labels for r in rows[2:5]] == ["ofl", "bsd-no-endorsement", ""] and rows[5].first_word == 200_006
+    assert license_scan.scan(no_docs, "doc_id").count() == 0
+
+
 def test_surrogates(spark):
     # Made-up private data.
     texts = [
