@@ -27,6 +27,21 @@ def test_activity_stream_survives_restart(spark, scratch):
     assert got == sorted(map(tuple, batch.collect()))
 
 
+def test_activity_state_has_no_more_partitions_than_run_at_once(spark, scratch):
+    source = planted.write_source(spark, str(scratch / f"planted-{uuid.uuid4().hex[:6]}"))
+    base, key = str(scratch / f"activity-{uuid.uuid4().hex[:6]}"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        query = activity.start_activity_stream(spark, f"{source}/billing_transactions.parquet", f"{base}/log", f"{base}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, before)
+    states = query.lastProgress["stateOperators"]
+    assert states and all(s["numShufflePartitions"] <= spark.sparkContext.defaultParallelism for s in states)
+
+
 def test_request_stream_survives_restart(spark, scratch):
     base = str(scratch / f"requests-{uuid.uuid4().hex[:6]}")
     scores = spark.createDataFrame(
